@@ -54,6 +54,19 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
+    """The shared work folder, set to ``fallback`` only when the session has none.
+
+    For local runs and tests; on a cluster ``spark.checkpoint.dir`` names the
+    shared folder and is never overridden.
+    """
+    try:
+        return work_dir(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(fallback)
+        return work_dir(spark)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the work folder for one run of job ``name``."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"

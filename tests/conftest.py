@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from bundlelake.session import build_session
+from bundlelake.session import build_session, ensure_work_dir
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +37,6 @@ def spark():
         "spark.driver.memory": "8g",
     })
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="bundlelake-tests-"))
+    ensure_work_dir(session, tempfile.mkdtemp(prefix="bundlelake-tests-"))
     yield session
     session.stop()
