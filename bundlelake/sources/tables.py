@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundlelake.functions.fhir import parse
+from bundlelake.session import apply_job_conf
 
 
 class Tables:
     """Lazy readers over one folder of input tables."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        apply_job_conf(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
 
