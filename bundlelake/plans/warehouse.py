@@ -79,7 +79,10 @@ def flatten_bundles_to_tables(spark: SparkSession, folder: str,
     t = Tables(spark, folder)
     out = out or run_dir(spark, "flatten")
     empty_keys = spark.createDataFrame([], "resource_type string, resource_id string")
-    added, set_aside = I.plan_ingest(t.bundle_files(), t.routes(), empty_keys)
+    I.classify(t.bundle_files(), t.routes(), empty_keys) \
+        .write.mode("overwrite").parquet(f"{out}/decisions")
+    decided = spark.read.parquet(f"{out}/decisions")
+    added, set_aside = I.plan_ingest(t.bundle_files(), t.routes(), empty_keys, decided)
     write_staged(added, f"{out}/staged", mode="overwrite")
     set_aside.write.mode("overwrite").parquet(f"{out}/rejects")
     staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{out}/staged")

@@ -27,6 +27,11 @@ STAGED_SCHEMA = StructType([
 ])
 
 
+def _writers(df: DataFrame) -> int:
+    """Number of writer tasks: the session's shuffle partition count."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_staged(added: DataFrame, path: str, load_ts=None, mode: str = "append") -> None:
     """Append staged rows, one partition folder per resource type.
 
@@ -36,8 +41,8 @@ def write_staged(added: DataFrame, path: str, load_ts=None, mode: str = "append"
     load = F.current_timestamp() if load_ts is None else F.lit(load_ts).cast("timestamp")
     (added.withColumn("load_timestamp", load)
      .select(*[f.name for f in STAGED_SCHEMA.fields])
-     .repartition("resource_type", "resource_id")
-     .sortWithinPartitions("resource_type")
+     .repartitionByRange(_writers(added), "resource_type", "resource_id")
+     .sortWithinPartitions("resource_type", "resource_id")
      .write.mode(mode).partitionBy("resource_type").parquet(path))
 
 
@@ -65,10 +70,13 @@ def write_curated(df: DataFrame, path: str, partition_by: str | None = None,
     later scans skip row groups on the cluster keys.
     """
     out = df
-    if partition_by:
-        out = out.repartition(partition_by)
-    if cluster_by:
-        out = out.sortWithinPartitions(*cluster_by)
+    keys = ([partition_by] if partition_by else []) + list(cluster_by or [])
+    if keys:
+        # Range partitioning on (partition column, cluster keys): a hot day is
+        # split across writers, each file covers a narrow key range, and the
+        # explicit count keeps adaptive execution from folding all writes
+        # into one task.
+        out = out.repartitionByRange(_writers(df), *keys).sortWithinPartitions(*keys)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -25,9 +25,24 @@ def read_landing(spark: SparkSession, path: str, glob: str = "*.json") -> DataFr
                     F.col("value").alias("body")))
 
 
+def spread(files: DataFrame, per_core: int = 2) -> DataFrame:
+    """Enough partitions that every core parses files.
+
+    A table of landed files may arrive as a few large row groups (a single
+    task would then parse every body); below ``per_core`` partitions per core
+    the rows are dealt round-robin.  Inputs already split finer are left alone,
+    so large inputs keep their scan parallelism without an extra shuffle.
+    """
+    target = files.sparkSession.sparkContext.defaultParallelism * per_core
+    if files.rdd.getNumPartitions() >= target:
+        return files
+    return files.repartition(target)
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Add ``doc`` (VARIANT, NULL for invalid JSON) to (file_path, body) rows."""
-    return files.select("file_path", parse("body").alias("doc"))
+    return spread(files.select("file_path", "body")).select(
+        "file_path", parse("body").alias("doc"))
 
 
 def file_entries(parsed: DataFrame, *keep: str) -> DataFrame:
