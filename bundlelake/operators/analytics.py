@@ -158,8 +158,9 @@ def chronic_prevalence(codes: DataFrame, patient_ids: DataFrame,
               .where(F.col("patient_id").isNotNull())
               .select("code", "patient_id").dropDuplicates()
               .groupBy("code").agg(F.count(F.lit(1)).alias("n_patients")))
-    n_total = patient_ids.agg(F.countDistinct("patient_id").alias("n_total"))
-    return (vs.join(having, "code", "left").crossJoin(F.broadcast(n_total))
+    # The denominator is one aggregated number, fetched as a scalar.
+    n_total = patient_ids.agg(F.countDistinct("patient_id")).first()[0]
+    return (vs.join(having, "code", "left").withColumn("n_total", F.lit(n_total))
             .select("code", "display",
                     F.coalesce("n_patients", F.lit(0)).cast("bigint").alias("n_patients"),
                     F.col("n_total").cast("bigint").alias("n_total"),
