@@ -248,3 +248,88 @@ def fact_encounter(encounters: DataFrame, conditions: DataFrame, claims: DataFra
                     F.coalesce("n_conditions", F.lit(0)).cast("bigint").alias("n_conditions"),
                     "claim_cost",
                     hours_between(F.col("end_at"), F.col("start_at")).alias("length_hours")))
+
+
+# -- diagnoses behind readmissions -------------------------------------------------
+
+def readmission_diagnosis_lift(readmissions: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Diagnoses recorded on index stays, readmitted stays against the rest.
+
+    A diagnosis of a stay is any coding of a Condition whose encounter
+    reference names the stay.  Per (system, code): distinct readmitted and
+    other index stays carrying it, each as a share of all readmitted / other
+    index stays, and ``lift`` = readmitted share / other share.  Grouping is
+    partial on both levels, so a code found on a third of all stays costs one
+    row per map task in each shuffle.
+    """
+    v = F.col("v")
+    links = (conditions.select(
+        ref_id(vstr(v, "$.encounter.reference")).alias("encounter_id"),
+        F.explode(varr(v, "$.code.coding")).alias("c"))
+        .select("encounter_id", vstr("c", "$.system").alias("system"),
+                vstr("c", "$.code").alias("code"), vstr("c", "$.display").alias("display"))
+        .where(F.col("code").isNotNull() & F.col("encounter_id").isNotNull()))
+    stays = readmissions.select("encounter_id", "readmitted")
+    per_stay = (links.join(stays, "encounter_id", "inner")
+                .groupBy("system", "code", "encounter_id")
+                .agg(F.min("display").alias("display"), F.max("readmitted").alias("readmitted")))
+    per_code = (per_stay.groupBy("system", "code")
+                .agg(F.min("display").alias("display"),
+                     F.count(F.when(F.col("readmitted"), 1)).alias("n_readmitted_stays"),
+                     F.count(F.when(~F.col("readmitted"), 1)).alias("n_other_stays")))
+    # Both denominators are one aggregated row, fetched as scalars.
+    totals = stays.agg(F.count(F.when(F.col("readmitted"), 1)),
+                       F.count(F.when(~F.col("readmitted"), 1))).first()
+    n_readmitted, n_other = int(totals[0]), int(totals[1])
+    share_r = (F.col("n_readmitted_stays") / F.lit(n_readmitted)) if n_readmitted \
+        else F.lit(None).cast("double")
+    share_o = (F.col("n_other_stays") / F.lit(n_other)) if n_other \
+        else F.lit(None).cast("double")
+    return per_code.select(
+        "system", "code", "display",
+        F.col("n_readmitted_stays").cast("bigint").alias("n_readmitted_stays"),
+        F.col("n_other_stays").cast("bigint").alias("n_other_stays"),
+        share_r.alias("readmitted_share"), share_o.alias("other_share"),
+        F.when(share_o > 0, share_r / share_o).alias("lift"))
+
+
+# -- latest vital signs --------------------------------------------------------------
+
+def latest_vital_signs(observations: DataFrame, vital_codes: DataFrame) -> DataFrame:
+    """Latest reading of each vital sign per patient.
+
+    An observation counts for a vital sign when any coding of its ``code``
+    matches (system, code) of the value set; entered-in-error readings and
+    readings without patient or effective time are left out.  Latest is the
+    largest (effective time, observation id), taken with a ``max_by``
+    aggregate, so a patient with a huge history is partially aggregated on
+    every map task instead of sorted in one.
+    """
+    v = F.col("v")
+    vs = bounded_broadcast(vital_codes.select("system", "code",
+                                              F.col("display").alias("vital_sign")))
+    readings = (observations.select(
+        F.col("resource_id").alias("observation_id"),
+        vstr(v, "$.status").alias("status"),
+        ref_id(vstr(v, "$.subject.reference")).alias("patient_id"),
+        ts(vstr(v, "$.effectiveDateTime")).alias("effective_at"),
+        vget(v, "$.valueQuantity.value", "double").alias("value_numeric"),
+        vstr(v, "$.valueQuantity.unit").alias("unit"),
+        F.explode(varr(v, "$.code.coding")).alias("c"))
+        .where(not_in_error() & F.col("patient_id").isNotNull()
+               & (F.col("patient_id") != "") & F.col("effective_at").isNotNull())
+        .select("observation_id", "patient_id", "effective_at", "value_numeric", "unit",
+                vstr("c", "$.system").alias("system"), vstr("c", "$.code").alias("code")))
+    matched = readings.join(vs, ["system", "code"], "inner").dropDuplicates(
+        ["patient_id", "system", "code", "observation_id"])
+    latest = (matched.groupBy("patient_id", "system", "code")
+              .agg(F.max_by(F.struct("observation_id", "effective_at", "value_numeric",
+                                     "unit", "vital_sign"),
+                            F.struct("effective_at", "observation_id")).alias("r"),
+                   F.count(F.lit(1)).alias("n_readings")))
+    return latest.select("patient_id", "system", "code", F.col("r.vital_sign").alias("vital_sign"),
+                         F.col("r.observation_id").alias("observation_id"),
+                         F.col("r.effective_at").alias("effective_at"),
+                         F.col("r.value_numeric").alias("value_numeric"),
+                         F.col("r.unit").alias("unit"),
+                         F.col("n_readings").cast("bigint").alias("n_readings"))

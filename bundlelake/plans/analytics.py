@@ -86,3 +86,16 @@ def fact_encounter(spark: SparkSession, folder: str) -> DataFrame:
     claims = t.staged_of("Claim")
     return A.fact_encounter(_encounters(t), t.staged_of("Condition"), A.claim_facts(claims),
                             A.claim_encounter_links(claims))
+
+
+def readmission_diagnosis_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Diagnoses on index stays: how much more often readmitted stays carry them."""
+    t = Tables(spark, folder)
+    readmissions = A.readmission_30d(_encounters(t), t.value_set("inpatient_classes"))
+    return A.readmission_diagnosis_lift(readmissions, t.staged_of("Condition"))
+
+
+def latest_vital_signs(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest reading of each vital sign of the value set, per patient."""
+    t = Tables(spark, folder)
+    return A.latest_vital_signs(t.staged_of("Observation"), t.value_set("vital_signs"))
