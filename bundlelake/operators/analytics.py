@@ -333,3 +333,23 @@ def latest_vital_signs(observations: DataFrame, vital_codes: DataFrame) -> DataF
                          F.col("r.value_numeric").alias("value_numeric"),
                          F.col("r.unit").alias("unit"),
                          F.col("n_readings").cast("bigint").alias("n_readings"))
+
+
+# -- length of stay ------------------------------------------------------------------
+
+def length_of_stay_by_org(encounters: DataFrame, inpatient_codes: DataFrame) -> DataFrame:
+    """Inpatient length of stay in hours per (organization, encounter class).
+
+    Stays need a start and an end not before it.  Count, mean, minimum and
+    maximum are all partial aggregates, so a hospital with a third of all
+    stays is combined on every map task before the shuffle.
+    """
+    stays = inpatient_stays(encounters, inpatient_codes).where(
+        F.col("end_at").isNotNull() & (F.col("end_at") >= F.col("start_at")))
+    hours = hours_between(F.col("end_at"), F.col("start_at"))
+    return (stays.select("organization_id", "encounter_class", hours.alias("los_hours"))
+            .groupBy("organization_id", "encounter_class")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_stays"),
+                 F.avg("los_hours").alias("mean_los_hours"),
+                 F.min("los_hours").alias("min_los_hours"),
+                 F.max("los_hours").alias("max_los_hours")))

@@ -99,3 +99,9 @@ def latest_vital_signs(spark: SparkSession, folder: str) -> DataFrame:
     """Latest reading of each vital sign of the value set, per patient."""
     t = Tables(spark, folder)
     return A.latest_vital_signs(t.staged_of("Observation"), t.value_set("vital_signs"))
+
+
+def length_of_stay_by_org(spark: SparkSession, folder: str) -> DataFrame:
+    """Inpatient stays and their length in hours per organization and class."""
+    t = Tables(spark, folder)
+    return A.length_of_stay_by_org(_encounters(t), t.value_set("inpatient_classes"))
