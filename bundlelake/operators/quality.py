@@ -1,4 +1,4 @@
-"""Data-quality checks for curated loads.
+"""Data-quality checks: required columns of curated loads and reference integrity.
 
 Parquet tables do not enforce NOT NULL, so every curated load passes its
 declared required columns through ``enforce_required``: rows with a NULL (or
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from bundlelake.functions.fhir import ref_id, varr, vstr
+
 
 def _missing(df: DataFrame, name: str):
     c = F.col(name)
@@ -38,3 +40,48 @@ def enforce_required(df: DataFrame, required: list[str]) -> tuple[DataFrame, Dat
            .withColumn("reason", F.lit("missing_required"))
            .withColumn("detail", F.array_join(missing_columns(df, required), ",")))
     return ok, bad
+
+
+# -- reference integrity ------------------------------------------------------------
+
+# Single-valued reference fields checked on every staged resource, by FHIR
+# element name.
+REFERENCE_FIELDS = ["subject", "patient", "encounter", "context", "serviceProvider",
+                    "provider", "requester"]
+
+
+def reference_targets(staged_ids: DataFrame, directory: DataFrame) -> DataFrame:
+    """Distinct ids a reference can resolve to: staged resource ids, directory
+    resource ids and directory identifier values (identifier references such
+    as ``Practitioner?identifier=<system>|<npi>`` end in the value)."""
+    ids = staged_ids.select(F.col("resource_id").alias("target_id"))
+    dir_ids = directory.select(F.col("resource_id").alias("target_id"))
+    idents = directory.select(F.explode(varr("resource", "$.identifier")).alias("i")) \
+        .select(vstr("i", "$.value").alias("target_id"))
+    return (ids.unionByName(dir_ids).unionByName(idents)
+            .where(F.col("target_id").isNotNull() & (F.col("target_id") != ""))
+            .dropDuplicates())
+
+
+def orphan_references(staged: DataFrame, targets: DataFrame) -> DataFrame:
+    """References per (referring type, field) and how many resolve to nothing.
+
+    ``staged`` carries ``resource_type`` and the parsed resource ``v``.  The
+    reference join shuffles on the target id; one hospital or patient named by
+    a third of all references has one row on the target side, so adaptive
+    execution splits the hot reference side across tasks.
+    """
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"),
+                               vstr("v", f"$.{f}.reference").alias("reference"))
+                      for f in REFERENCE_FIELDS])
+    refs = (staged.select("resource_type", F.explode(pairs).alias("p"))
+            .where(F.col("p.reference").isNotNull())
+            .select("resource_type", F.col("p.field").alias("field"),
+                    ref_id(F.col("p.reference")).alias("target_id")))
+    found = targets.select("target_id", F.lit(True).alias("found"))
+    return (refs.join(found, "target_id", "left")
+            .groupBy("resource_type", "field")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_references"),
+                 F.count(F.when(F.col("found").isNull(), 1)).cast("bigint")
+                 .alias("n_unresolved"))
+            .withColumn("unresolved_share", F.col("n_unresolved") / F.col("n_references")))
