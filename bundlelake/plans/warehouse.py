@@ -25,21 +25,21 @@ from bundlelake.operators import patients as PT
 from bundlelake.operators.encounters import (ENCOUNTER_REQUIRED, curated_encounter,
                                              encounter_facts, flat_encounters)
 from bundlelake.session import run_dir
-from bundlelake.sinks.writers import STAGED_SCHEMA, write_curated, write_staged
+from bundlelake.sinks.writers import (STAGED_SCHEMA, run_concurrently, write_curated,
+                                     write_staged, write_table)
 from bundlelake.sources.tables import Tables, staged_of
 
 
+SUMMARY_SCHEMA = "table_name string, kind string, path string, n_rows bigint"
+
+
 def _summary(spark: SparkSession, written: list[tuple]) -> DataFrame:
-    """(table_name, kind, path, n_rows) for every written (name, kind, path, schema)."""
-    parts = [spark.read.schema(schema).parquet(path).select(F.lit(name).alias("table_name"),
-                                              F.lit(kind).alias("kind"),
-                                              F.lit(path).alias("path"))
-             .groupBy("table_name", "kind", "path").agg(F.count(F.lit(1)).alias("n_rows"))
-             for name, kind, path, schema in written]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One (table_name, kind, path, n_rows) row per written table.
+
+    Row counts come from the writes themselves, so the summary never lists
+    or scans the written folders again.
+    """
+    return spark.createDataFrame(written, SUMMARY_SCHEMA)
 
 
 # -- bundles -> flat tables --------------------------------------------------------
@@ -86,16 +86,17 @@ def flatten_bundles_to_tables(spark: SparkSession, folder: str,
     write_staged(added, f"{out}/staged", mode="overwrite")
     set_aside.write.mode("overwrite").parquet(f"{out}/rejects")
     staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{out}/staged")
-    written = [("rejects", "rejects", f"{out}/rejects", set_aside.schema)]
-    for name, (rtype, build) in FLAT_TABLES.items():
-        path = f"{out}/{name}"
-        table = build(staged_of(staged, rtype))
-        table.write.mode("overwrite").parquet(path)
-        written.append((name, "flat", path, table.schema))
-    coverage = E.coverage_all(t.bundle_files(), staged.select("resource_id", "resource"))
-    coverage.write.mode("overwrite").parquet(f"{out}/coverage")
-    written.append(("coverage", "flat", f"{out}/coverage", coverage.schema))
-    return _summary(spark, written)
+    n_rejects = write_table(set_aside, f"{out}/rejects")
+    tables = {name: build(staged_of(staged, rtype))
+              for name, (rtype, build) in FLAT_TABLES.items()}
+    tables["coverage"] = E.coverage_all(t.bundle_files(),
+                                        staged.select("resource_id", "resource"))
+
+    def task(name, table):
+        return lambda: (name, "flat", f"{out}/{name}", write_table(table, f"{out}/{name}"))
+
+    written = run_concurrently([task(n, df) for n, df in tables.items()])
+    return _summary(spark, [("rejects", "rejects", f"{out}/rejects", n_rejects)] + written)
 
 
 # -- staging -> curated warehouse -----------------------------------------------------
@@ -152,16 +153,20 @@ def curate_warehouse(spark: SparkSession, folder: str, out: str | None = None,
     """Build every curated table: declared columns, required checks, partitioned appends."""
     t = Tables(spark, folder)
     out = out or run_dir(spark, "warehouse")
-    written = []
-    for name, rows, bad, partition, cluster in _curated_specs(t, load_ts):
-        path = f"{out}/{name}"
-        write_curated(rows, path, partition, cluster)
-        written.append((name, "curated", path, rows.schema))
-        if bad is not None:
-            bad_path = f"{out}/rejects/{name}"
-            bad.write.mode("append").parquet(bad_path)
-            written.append((name, "rejected", bad_path, bad.schema))
-    return _summary(spark, written)
+
+    def task(name, rows, bad, partition, cluster):
+        def run():
+            path = f"{out}/{name}"
+            done = [(name, "curated", path, write_curated(rows, path, partition, cluster))]
+            if bad is not None:
+                bad_path = f"{out}/rejects/{name}"
+                done.append((name, "rejected", bad_path,
+                             write_table(bad, bad_path, mode="append")))
+            return done
+        return run
+
+    written = run_concurrently([task(*spec) for spec in _curated_specs(t, load_ts)])
+    return _summary(spark, [row for rows in written for row in rows])
 
 
 # -- encounter star ------------------------------------------------------------------
@@ -212,11 +217,11 @@ def star_tables(t: Tables) -> dict[str, DataFrame]:
 def star_schema_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the encounter fact and its four dimensions; summary of row counts."""
     out = out or run_dir(spark, "star")
-    written = []
-    for name, df in star_tables(Tables(spark, folder)).items():
-        path = f"{out}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written.append((name, "star", path, df.schema))
+
+    def task(name, df):
+        return lambda: (name, "star", f"{out}/{name}", write_table(df, f"{out}/{name}"))
+
+    written = run_concurrently([task(n, df) for n, df in star_tables(Tables(spark, folder)).items()])
     return _summary(spark, written)
 
 

@@ -9,7 +9,11 @@ partitions it writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, StringType, StructField, StructType,
                                TimestampType)
@@ -62,12 +66,31 @@ def write_ingest(added: DataFrame, set_aside: DataFrame, routes: DataFrame, out:
     return paths
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row-count metric filled in by the action that writes it.
+
+    Attach it after any range repartition: the sampling job that picks range
+    bounds would otherwise add its rows to the count.
+    """
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
+    return df.observe(obs, F.count(F.lit(1)).alias("n_rows")), obs
+
+
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+    """Write an unpartitioned parquet table; the number of rows written."""
+    out, obs = counted(df)
+    out.write.mode(mode).parquet(path)
+    return int(obs.get["n_rows"])
+
+
 def write_curated(df: DataFrame, path: str, partition_by: str | None = None,
-                  cluster_by: list[str] | None = None, mode: str = "append") -> None:
+                  cluster_by: list[str] | None = None, mode: str = "append") -> int:
     """Append a curated table, partitioned by a date column and clustered.
 
     Clustering sorts rows within each output file so min/max statistics let
-    later scans skip row groups on the cluster keys.
+    later scans skip row groups on the cluster keys.  Returns the number of
+    rows written, counted by the write itself (no second scan of a table with
+    thousands of date folders).
     """
     out = df
     keys = ([partition_by] if partition_by else []) + list(cluster_by or [])
@@ -77,10 +100,26 @@ def write_curated(df: DataFrame, path: str, partition_by: str | None = None,
         # explicit count keeps adaptive execution from folding all writes
         # into one task.
         out = out.repartitionByRange(_writers(df), *keys).sortWithinPartitions(*keys)
+    out, obs = counted(out)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+    return int(obs.get["n_rows"])
+
+
+def run_concurrently(tasks: list[Callable[[], list]], parallel: int = 4) -> list:
+    """Run independent write tasks as concurrent Spark jobs; their results in order.
+
+    Each task writes its own tables.  Submitting a few at once keeps the
+    executors busy while another job's driver-side commit (one rename per
+    written file) runs, which dominates for tables with many date folders.
+    """
+    if len(tasks) <= 1 or parallel <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallel, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
 
 
 def write_csv_report(df: DataFrame, path: str) -> None:
