@@ -52,9 +52,15 @@ def write_staged(added: DataFrame, path: str, load_ts=None, mode: str = "append"
 
 def write_ingest(added: DataFrame, set_aside: DataFrame, routes: DataFrame, out: str,
                  load_ts=None) -> dict[str, str]:
-    """Write staged rows, rejects and the per-type / per-reason load report."""
+    """Write staged rows, rejects and the per-type / per-reason load reports.
+
+    The reports (one row per route, one per reason) are written as parquet and
+    as CSV with a header for people who read them outside Spark.
+    """
     paths = {"staged": f"{out}/staged", "rejects": f"{out}/rejects",
-             "load_report": f"{out}/load_report", "reject_report": f"{out}/reject_report"}
+             "load_report": f"{out}/load_report", "reject_report": f"{out}/reject_report",
+             "load_report_csv": f"{out}/load_report_csv",
+             "reject_report_csv": f"{out}/reject_report_csv"}
     write_staged(added, paths["staged"], load_ts)
     set_aside.write.mode("append").parquet(paths["rejects"])
     spark = added.sparkSession
@@ -63,6 +69,8 @@ def write_ingest(added: DataFrame, set_aside: DataFrame, routes: DataFrame, out:
         .coalesce(1).write.mode("overwrite").parquet(paths["load_report"])
     reason_counts(spark.read.parquet(paths["rejects"])) \
         .coalesce(1).write.mode("overwrite").parquet(paths["reject_report"])
+    for name in ("load_report", "reject_report"):
+        write_csv_report(spark.read.parquet(paths[name]), paths[f"{name}_csv"])
     return paths
 
 
