@@ -68,3 +68,28 @@ def staged_of(staged: DataFrame, *resource_types: str) -> DataFrame:
     cond = (F.col("resource_type") == resource_types[0] if len(resource_types) == 1
             else F.col("resource_type").isin(*resource_types))
     return staged.where(cond).withColumn("v", parse("resource"))
+
+
+def register_staged_views(t: Tables, max_routes: int = 1000) -> list[str]:
+    """One temporary view per routed resource type over the staging table.
+
+    Each view is named by the route's raw table name and has the raw table's
+    shape: ``id``, the route's id column, ``resource`` (JSON text) and
+    ``load_timestamp``, so SQL written against per-type raw tables runs
+    unchanged (``SELECT encounter_id FROM encounters_fhir_raw``).  Every view
+    filters the one staging dataset by type, which reaches the parquet scan.
+    Only the route table (one row per resource type, checked against
+    ``max_routes``) is read on the driver.  Returns the view names.
+    """
+    routes = t.routes().select("resource_type", "table_name", "id_column") \
+        .limit(max_routes + 1).collect()
+    if len(routes) > max_routes:
+        raise ValueError(f"more than {max_routes} routes")
+    staged = t.staged()
+    names = []
+    for r in routes:
+        (staged.where(F.col("resource_type") == r.resource_type)
+         .select("id", F.col("resource_id").alias(r.id_column), "resource", "load_timestamp")
+         .createOrReplaceTempView(r.table_name))
+        names.append(r.table_name)
+    return names
