@@ -353,3 +353,26 @@ def length_of_stay_by_org(encounters: DataFrame, inpatient_codes: DataFrame) ->
                  F.avg("los_hours").alias("mean_los_hours"),
                  F.min("los_hours").alias("min_los_hours"),
                  F.max("los_hours").alias("max_los_hours")))
+
+
+def monthly_utilization(encounters: DataFrame, inpatient_codes: DataFrame) -> DataFrame:
+    """Encounters, distinct patients and inpatient encounters per organization and month.
+
+    Months are calendar months of the encounter start (UTC), as the first day
+    of the month; encounters entered in error or without a start are left
+    out.  Counts are partial aggregates and the distinct-patient count is
+    grouped on (organization, month, patient) first, so a hospital with a
+    third of all encounters is spread over tasks by patient.
+    """
+    codes = bounded_broadcast(inpatient_codes.select(F.col("code").alias("encounter_class"),
+                                                     F.lit(True).alias("inpatient"))
+                              .dropDuplicates(["encounter_class"]))
+    enc = (encounters.where(not_in_error() & F.col("start_at").isNotNull())
+           .join(codes, "encounter_class", "left")
+           .select("organization_id", "patient_id",
+                   F.trunc("start_at", "month").alias("month"),
+                   F.coalesce("inpatient", F.lit(False)).alias("inpatient")))
+    return (enc.groupBy("organization_id", "month")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_encounters"),
+                 F.countDistinct("patient_id").cast("bigint").alias("n_patients"),
+                 F.count(F.when(F.col("inpatient"), 1)).cast("bigint").alias("n_inpatient")))

@@ -105,3 +105,9 @@ def length_of_stay_by_org(spark: SparkSession, folder: str) -> DataFrame:
     """Inpatient stays and their length in hours per organization and class."""
     t = Tables(spark, folder)
     return A.length_of_stay_by_org(_encounters(t), t.value_set("inpatient_classes"))
+
+
+def monthly_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters, patients and inpatient encounters per organization and month."""
+    t = Tables(spark, folder)
+    return A.monthly_utilization(_encounters(t), t.value_set("inpatient_classes"))

@@ -26,7 +26,8 @@ def test_staged_type_filter_and_columns_reach_the_scan(spark, sf001):
     analytics.fact_encounter, analytics.encounters_by_specialty, ingest.ingest_rejects,
     ingest.id_files, resources.coverage_all, resources.careplan_careteam,
     resources.care_team_participants, resources.claim_info_by_sequence,
-    resources.patient_extension_map,
+    resources.patient_extension_map, analytics.monthly_utilization,
+    ingest.staged_orphan_references,
 ])
 def test_no_python_and_no_pairwise_joins(spark, sf001, query):
     plan = _plan(query(spark, sf001))
