@@ -55,10 +55,12 @@ def reference_targets(staged_ids: DataFrame, directory: DataFrame) -> DataFrame:
     resource ids and directory identifier values (identifier references such
     as ``Practitioner?identifier=<system>|<npi>`` end in the value)."""
     ids = staged_ids.select(F.col("resource_id").alias("target_id"))
-    dir_ids = directory.select(F.col("resource_id").alias("target_id"))
-    idents = directory.select(F.explode(varr("resource", "$.identifier")).alias("i")) \
-        .select(vstr("i", "$.value").alias("target_id"))
-    return (ids.unionByName(dir_ids).unionByName(idents)
+    # one pass over the directory: each entry's id followed by its identifier values
+    values = F.transform(F.coalesce(varr("resource", "$.identifier"), F.array()),
+                         lambda i: vstr(i, "$.value"))
+    dir_ids = directory.select(F.explode(F.concat(F.array(F.col("resource_id")), values))
+                               .alias("target_id"))
+    return (ids.unionByName(dir_ids)
             .where(F.col("target_id").isNotNull() & (F.col("target_id") != ""))
             .dropDuplicates())
 
