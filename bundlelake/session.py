@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,11 +44,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate and result tables below it so lineage can be cut
-    with a written table and executors lost mid-job do not lose work.
+    with a written table and executors lost mid-job do not lose work. A session
+    on a local master may leave it unset and gets a temporary folder; on a
+    cluster, where executors don't share local disks, that is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bundlelake-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by "
@@ -54,28 +61,6 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
-    """The shared work folder, set to ``fallback`` only when the session has none.
-
-    For local runs and tests; on a cluster ``spark.checkpoint.dir`` names the
-    shared folder and is never overridden.
-    """
-    try:
-        return work_dir(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
-        return work_dir(spark)
-
-
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the work folder for one run of job ``name``."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
-
-
-def checkpointed(df, spark: SparkSession | None = None):
-    """Cut lineage by a reliable checkpoint in the shared work folder."""
-    spark = spark or df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_dir(spark) + "/rdd-checkpoints")
-    return df.checkpoint(eager=True)
