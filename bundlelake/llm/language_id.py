@@ -24,7 +24,8 @@ NGRAMS = (2, 3)
 # Texts of each language that the centroids are fitted on, chosen by a hash of doc_id.
 SAMPLE_PER_LANGUAGE = 600
 CENTROIDS = 4
-# A text is rejected when its best cosine is below this share of the lowest one in the sample.
+# A text is rejected when its best cosine is below this share of the lowest one that
+# a text with about as many different n-grams has in the sample.
 REJECT_SHARE = 0.5
 UNKNOWN = "und"
 
@@ -37,7 +38,7 @@ class LanguageModel:
     languages: np.ndarray  # language of each centroid
     centroids: np.ndarray  # one unit vector per row
     idf: np.ndarray
-    least_cosine: float
+    least_cosines: np.ndarray  # by size class
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
@@ -63,6 +64,11 @@ def _unit_vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
+def _size_class(counts: np.ndarray) -> np.ndarray:
+    """Texts by the number of their different n-grams, in powers of two."""
+    return np.log2((counts > 0).sum(axis=1)).astype(np.int64)
+
+
 def _cluster(vectors: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
     """Spherical k-means from the vectors that are farthest apart."""
     centres = [vectors.mean(axis=0)]
@@ -89,7 +95,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel(np.empty(0, object), np.empty((0, 1 << FEATURES_BITS), np.float32),
-                             np.ones(1 << FEATURES_BITS, np.float32), 0.0)
+                             np.ones(1 << FEATURES_BITS, np.float32), np.zeros(FEATURES_BITS + 1))
     shares = F.create_map([F.lit(x) for x in chain.from_iterable(
         (lang, min(1.0, per_language / n)) for lang, n in sizes.items())])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
@@ -113,16 +119,20 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     idf = np.log((1 + frequency["n"].sum()) / (1 + found)).astype(np.float32) + 1
 
     def centres_of(rows: pd.DataFrame) -> pd.DataFrame:
-        vectors = _unit_vectors(counts_of(rows), idf)
+        counts = counts_of(rows)
+        vectors = _unit_vectors(counts, idf)
         centres = _cluster(vectors, centroids).astype(np.float32)
+        least = np.full(FEATURES_BITS + 1, np.inf)
+        np.minimum.at(least, _size_class(counts), np.max(vectors @ centres.T, axis=1))
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": [c.tobytes() for c in centres],
-                             "least": float(np.max(vectors @ centres.T, axis=1).min())})
+                             "least": least.tobytes()})
 
-    fitted = (sample.groupBy("lang").applyInPandas(centres_of, "lang string, centre binary, least double")
+    fitted = (sample.groupBy("lang").applyInPandas(centres_of, "lang string, centre binary, least binary")
               .toPandas().sort_values(["lang", "centre"]))
+    least = np.min([np.frombuffer(x) for x in fitted["least"]], axis=0)
     return LanguageModel(fitted["lang"].to_numpy(object),
                          np.stack([np.frombuffer(c, np.float32) for c in fitted["centre"]]), idf,
-                         REJECT_SHARE * float(fitted["least"].min()))
+                         np.where(np.isfinite(least), REJECT_SHARE * least, 0))
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:
@@ -142,14 +152,15 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
             counts = [ngram_counts(t) for t in texts.iloc[at:at + 256]]
             rows = [i for i, c in enumerate(counts) if c is not None]
             if rows:
-                vectors = _unit_vectors(np.stack([counts[i] for i in rows]), model.idf)
+                known = np.stack([counts[i] for i in rows])
+                vectors = _unit_vectors(known, model.idf)
                 cosines = vectors @ model.centroids.T
                 best = np.argmax(cosines, axis=1)
                 score = np.clip(cosines[np.arange(len(rows)), best], 0, 1).astype(float)
                 where = out.index[np.array(rows) + at]
                 out.loc[where, "lang_pred"] = model.languages[best]
                 out.loc[where, "score"] = score
-                out.loc[where, "rejected"] = score < model.least_cosine
+                out.loc[where, "rejected"] = score < model.least_cosines[_size_class(known)]
         return out
 
     return predict(text)
