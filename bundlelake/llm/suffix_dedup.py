@@ -11,9 +11,10 @@ where its last window ends and followed by what its first window has before it.
   it knows each head's common prefix with the last output and compares only
   bytes behind it.
 * In the merged order equal suffixes are neighbours: all but the earliest are
-  copies with all their windows. A suffix that shares only its core with a
-  neighbour lies at the edge of a repeated passage; its windows are compared
-  one by one, by their digests.
+  copies with all their windows. Suffixes that share only their core lie at the
+  edges of repeated passages. A few of them are compared with each other; the
+  windows of many, or of those that may have others in another task, are
+  compared one by one, by their digests.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _RUN = 200_000  # suffixes sorted at once
 _PIECE = 4096  # suffixes in a row, itself a sorted run
 _MERGED_BYTES = 8 << 20  # front-coded bytes that a task merges
+_COMPARED = 16  # suffixes with one core that are compared with each other
 _BOUND_SAMPLE = 1 << 17  # suffixes that the borders between the tasks are chosen from
 
 # Ranges of windows that are copies, ranges at edges, and windows at edges, of which the first isn't a copy.
@@ -246,27 +248,46 @@ def merge_runs(runs: list[Iterator[tuple[int, bytes, int, int, int]]]) -> Iterat
             node >>= 1
 
 
+def _single_windows(suffix: bytes, place: tuple[int, int, int], shared: int) -> Iterator[tuple]:
+    """The windows around a suffix with their digests, as far as the prefix ``shared`` with others reaches."""
+    back = suffix[-1]
+    right = len(suffix) - 1 - back
+    text = suffix[right:-1][::-1] + suffix[:right]
+    doc, start, count = place
+    count = min(count, shared - WINDOW + back + 1)
+    if count > 0:
+        yield doc, start, start + count, EDGE, None, None
+    for i in range(count):
+        digest = xxhash.xxh3_128_intdigest(text[i:i + WINDOW])
+        yield (doc, start + i, start + i + 1, WINDOW_AT_EDGE,
+               (digest >> 64) - (1 << 63), (digest & (1 << 64) - 1) - (1 << 63))
+
+
+def _common_windows(group: list[tuple[bytes, tuple[int, int, int]]]) -> Iterator[tuple]:
+    """Windows of each suffix that an earlier one of the group has too."""
+    members = []
+    for suffix, (doc, start, count) in group:
+        back = suffix[-1]
+        right = len(suffix) - 1 - back
+        members.append((doc, start + back, suffix[:right], suffix[right:-1], back, count))
+    members.sort()
+    for i, (doc, anchor, right, left, back, count) in enumerate(members):
+        for _, _, other_right, other_left, _, _ in members[:i]:
+            # Bytes of a window before the anchor: all must be common, and so must the rest behind it.
+            most = min(back, common_prefix(left, other_left))
+            least = max(back - count + 1, WINDOW - common_prefix(right, other_right, CORE))
+            if least <= most:
+                yield doc, anchor - most, anchor - least + 1, COPY, None, None
+
+
 def repeated_windows(order: Iterator[tuple[int, bytes, int, int, int]]) -> Iterator[tuple]:
-    """(doc_id, start, end, kind, digest, digest) of the windows around merged suffixes.
+    """(doc_id, start, end, kind, digest, digest) of the repeated windows around merged suffixes.
 
-    The first and the last suffix may share their core with suffixes in other tasks.
+    Suffixes with the core of the first or the last one may stand in other tasks too.
     """
-
-    def edge(suffix: bytes, place: tuple[int, int, int], shared: int) -> Iterator[tuple]:
-        back = suffix[-1]
-        right = len(suffix) - 1 - back
-        text = suffix[right:-1][::-1] + suffix[:right]
-        doc, start, count = place
-        # A window that ends behind the shared prefix is in no other text.
-        count = min(count, shared - WINDOW + back + 1)
-        if count > 0:
-            yield doc, start, start + count, EDGE, None, None
-        for i in range(count):
-            digest = xxhash.xxh3_128_intdigest(text[i:i + WINDOW])
-            yield (doc, start + i, start + i + 1, WINDOW_AT_EDGE,
-                   (digest >> 64) - (1 << 63), (digest & (1 << 64) - 1) - (1 << 63))
-
-    suffix, place, shared = None, None, 2 * WINDOW
+    group, one_by_one = [], True  # distinct suffixes with one core, and whether others are out of sight
+    before = 2 * WINDOW  # common prefix of the last of the group with the one before it
+    suffix = place = None
     for prefix, after, *its in order:
         its = tuple(its)
         if after == suffix:
@@ -275,12 +296,20 @@ def repeated_windows(order: Iterator[tuple[int, bytes, int, int, int]]) -> Itera
                 yield copy[0], copy[1], copy[1] + copy[2], COPY, None, None
             continue
         if suffix is not None:
-            if max(shared, prefix) >= CORE:
-                yield from edge(suffix, place, max(shared, prefix))
-            shared = prefix
+            group.append((suffix, place, max(before, prefix)))
+            before = prefix
+            if one_by_one or len(group) > _COMPARED:
+                one_by_one = True
+                for member in group:
+                    yield from _single_windows(*member)
+                group = []
+            if prefix < CORE:
+                yield from _common_windows([member[:2] for member in group])
+                group, one_by_one = [], False
         suffix, place = after, its
     if suffix is not None:
-        yield from edge(suffix, place, 2 * WINDOW)
+        for member in [*group, (suffix, place, 2 * WINDOW)]:
+            yield from _single_windows(*member)
 
 
 _RANGES = "doc_id long, start long, end long, kind int, h long, h2 long"
