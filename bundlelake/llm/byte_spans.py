@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bundlelake.llm.repeat_filter import build_repeat_filter, maybe_repeated
+from bundlelake.llm.storage import saved
+
 Ranges = tuple[np.ndarray, np.ndarray]  # starts and ends
 SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 
@@ -34,10 +37,15 @@ def cut_ranges(docs: DataFrame, found: DataFrame,
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and
     ``kept``, the remaining bytes. A null text has no bytes.
     """
-    lists = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "kind")).alias("found"))
+    lists = saved(found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "kind")).alias("found")),
+                  "byte-ranges")
+    # Texts that have nothing to remove needn't be shuffled.
+    concerned = maybe_repeated(F.xxhash64("doc_id"), build_repeat_filter(
+        lists.select(F.xxhash64("doc_id").alias("h")), "h", least=1))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    joined = texts.join(lists, texts["doc_id"].eqNullSafe(lists["doc_id"]), "left").select(
-        texts["doc_id"], "data", "found")
+    some = texts.where(concerned)
+    joined = some.join(lists, some["doc_id"].eqNullSafe(lists["doc_id"]), "left").select(some["doc_id"], "data", "found")
+    joined = joined.unionByName(texts.where(~concerned), allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -69,6 +69,13 @@ def _size_class(counts: np.ndarray) -> np.ndarray:
     return np.log2((counts > 0).sum(axis=1)).astype(np.int64)
 
 
+def _filled(least: np.ndarray) -> np.ndarray:
+    """Bounds for size classes without a sample text: the cosine grows with the root of the number of n-grams."""
+    seen = np.flatnonzero(np.isfinite(least))
+    return np.array([least[k] if k in seen else least[seen[-1]] if k > seen[-1]
+                     else (up := seen[seen > k][0]) and least[up] * 2 ** ((k - up) / 2) for k in range(len(least))])
+
+
 def _cluster(vectors: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
     """Spherical k-means from the vectors that are farthest apart."""
     centres = [vectors.mean(axis=0)]
@@ -132,7 +139,7 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     least = np.min([np.frombuffer(x) for x in fitted["least"]], axis=0)
     return LanguageModel(fitted["lang"].to_numpy(object),
                          np.stack([np.frombuffer(c, np.float32) for c in fitted["centre"]]), idf,
-                         np.where(np.isfinite(least), REJECT_SHARE * least, 0))
+                         REJECT_SHARE * _filled(least))
 
 
 def predict_language(text: Column, model: LanguageModel) -> Column:

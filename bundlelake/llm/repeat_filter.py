@@ -19,16 +19,17 @@ FILTER_BITS = 1 << 27
 _CHUNK = 32768  # bits in one bitmap of bitmap_construct_agg
 
 
-def build_repeat_filter(hashes: DataFrame, column: str, bits: int = FILTER_BITS) -> Broadcast:
+def build_repeat_filter(hashes: DataFrame, column: str, bits: int = FILTER_BITS, least: int = 2) -> Broadcast:
     """First pass over the 64-bit integers in ``column``; the filter takes ``bits / 8`` bytes.
 
-    ``bits`` must be a power of two and at least 32,768. Nulls are ignored.
+    ``bits`` must be a power of two and at least 32,768. Nulls are ignored. With
+    ``least`` 1 the filter holds all hashes.
     """
     h = F.col(column)
     probes = F.array(h.bitwiseAND(F.lit(bits - 1)),
                      F.shiftrightunsigned(h, 32).bitwiseAND(F.lit(bits - 1)))
     slots = (hashes.where(h.isNotNull()).select(F.explode(F.array_distinct(probes)).alias("slot"))
-             .groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+             .groupBy("slot").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least))
     chunks = (slots.groupBy(F.shiftright("slot", 15).alias("chunk"))
               .agg(F.bitmap_construct_agg(F.col("slot") % _CHUNK).alias("bitmap")).collect())
     words = np.zeros((bits // _CHUNK, _CHUNK // 8), dtype=np.uint8)

@@ -22,7 +22,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: executors lost later cost no recomputation of ``df``.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

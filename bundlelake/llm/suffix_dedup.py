@@ -26,6 +26,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ _BLOCK = 1 << 18  # windows handled at once
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _RUN = 200_000  # suffixes sorted at once
 _PIECE = 4096  # suffixes in a row, itself a sorted run
-_MERGED_BYTES = 8 << 20  # front-coded bytes that a task merges
+_MERGED_BYTES = 2 << 20  # front-coded and packed bytes that a task merges
 _COMPARED = 16  # suffixes with one core that are compared with each other
 _BOUND_SAMPLE = 1 << 17  # suffixes that the borders between the tasks are chosen from
 
@@ -125,14 +126,17 @@ def front_code(suffixes: list[tuple[bytes, int, int, int]]) -> tuple[bytes, ...]
     """Sorted (suffix, doc_id, first window, windows) with common prefixes left out."""
     prefixes = [0, *(common_prefix(a[0], b[0]) for a, b in pairwise(suffixes))]
     tails = [s[0][p:] for s, p in zip(suffixes, prefixes, strict=True)]
-    return (bytes(prefixes), bytes(map(len, tails)), b"".join(tails),
-            np.array([s[1] for s in suffixes], np.int64).tobytes(),
-            np.array([s[2] for s in suffixes], np.int64).tobytes(), bytes(s[3] for s in suffixes))
+    fields = (bytes(prefixes), bytes(map(len, tails)), b"".join(tails),
+              np.array([s[1] for s in suffixes], np.int64).tobytes(),
+              np.array([s[2] for s in suffixes], np.int64).tobytes(), bytes(s[3] for s in suffixes))
+    pack = zstandard.ZstdCompressor().compress
+    return tuple(pack(field) for field in fields)
 
 
 def front_decode(fields: tuple[bytes, ...]) -> Iterator[tuple[int, bytes, int, int, int]]:
     """(common prefix with the one before, suffix, doc_id, first window, windows) of each suffix."""
-    prefixes, sizes, tails, docs, starts, counts = fields
+    unpack = zstandard.ZstdDecompressor().decompress
+    prefixes, sizes, tails, docs, starts, counts = (unpack(field) for field in fields)
     at, suffix = 0, b""
     docs, starts = np.frombuffer(docs, np.int64).tolist(), np.frombuffer(starts, np.int64).tolist()
     for prefix, size, doc, start, count in zip(prefixes, sizes, docs, starts, counts, strict=True):
@@ -184,7 +188,7 @@ def _sorted_runs(texts: DataFrame, repeats: Broadcast) -> DataFrame:
 
 def _dealt_runs(runs: DataFrame) -> DataFrame:
     """The runs cut at borders of the sort order, each with the number of the ``part`` it belongs to."""
-    size = runs.agg(F.sum(F.octet_length("tails") + 18 * F.octet_length("sizes"))).first()[0] or 0
+    size = runs.agg(F.sum(F.octet_length("tails"))).first()[0] or 0
     heads = sorted(bytes(r.head) for r in runs.select("head").orderBy(F.xxhash64("head")).limit(_BOUND_SAMPLE).collect())
     parts = min(size // _MERGED_BYTES + 1, max(1, len(heads)))
     bounds = runs.sparkSession.sparkContext.broadcast(
@@ -358,7 +362,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     as one document; a null doc_id counts as the smallest.
     """
     texts = _texts(docs)
-    repeats = build_repeat_filter(_core_hashes(texts), "h")
+    repeats = build_repeat_filter(_core_hashes(texts), "h", 1 << 28)
     runs = saved(_sorted_runs(texts, repeats), "suffix-runs")
     ranges = saved(_merged_ranges(runs), "suffix-ranges")
     columns = ["doc_id", "start", "end", "kind"]

@@ -61,7 +61,7 @@ def test_repeated_strings_match_brute_force(spark):
 def test_small_merge_tasks_give_the_same(spark, monkeypatch):
     from bundlelake.llm import suffix_dedup
 
-    monkeypatch.setattr(suffix_dedup, "_MERGED_BYTES", 4000)
+    monkeypatch.setattr(suffix_dedup, "_MERGED_BYTES", 1000)
     monkeypatch.setattr(suffix_dedup, "_PIECE", 16)
     rows = made_up_texts()
     found = remove_repeated_strings(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
