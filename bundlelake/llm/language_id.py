@@ -26,7 +26,7 @@ SAMPLE_PER_LANGUAGE = 600
 CENTROIDS = 4
 # A text is rejected when its best cosine is below this share of the lowest one that
 # a text with about as many different n-grams has in the sample.
-REJECT_SHARE = 0.5
+REJECT_SHARE = 0.35
 UNKNOWN = "und"
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
