@@ -55,23 +55,25 @@ def _as_object(v: Column) -> Column:
     return vget(v, "$", "map<string,variant>")
 
 
-def object_paths(df: DataFrame, v: str = "v", max_depth: int = 8) -> list[tuple[str, ...]]:
+def object_paths(df: DataFrame, v: str = "v") -> list[tuple[str, ...]]:
     """Distinct key paths of leaf values (non-objects) under ``v``, sorted.
 
-    Each level explodes the objects of the previous one; only the distinct
-    paths (schema-sized) reach the driver.
+    Each level explodes the objects of the previous one until none is left;
+    only the distinct paths (schema-sized) reach the driver.
     """
     level = df.select(F.array().cast("array<string>").alias("path"), F.col(v).alias("x"))
-    leaves = None
-    for _ in range(max_depth):
+    found: set[tuple[str, ...]] = set()
+    while True:
         obj = _as_object(F.col("x"))
         expanded = (level.where(obj.isNotNull())
                     .select("path", F.explode(obj).alias("k", "x"))
                     .select(F.concat("path", F.array("k")).alias("path"), "x"))
-        leaf = expanded.where(_as_object(F.col("x")).isNull()).select("path")
-        leaves = leaf if leaves is None else leaves.unionByName(leaf)
-        level = expanded.where(_as_object(F.col("x")).isNotNull())
-    return sorted(tuple(r.path) for r in leaves.distinct().collect())
+        deeper = _as_object(F.col("x")).isNotNull()
+        paths = expanded.groupBy("path").agg(F.bool_or(~deeper).alias("leaf"), F.bool_or(deeper).alias("deeper")).collect()
+        found |= {tuple(r.path) for r in paths if r.leaf}
+        if not any(r.deeper for r in paths):
+            return sorted(found)
+        level = expanded.where(deeper)
 
 
 def _json_path(parts: tuple[str, ...]) -> str:
@@ -122,6 +124,7 @@ def human_readable(x: Column, depth: int = 2) -> Column:
         _nonblank(vstr(x, "$.valueCoding.code")),
         _nonblank(vstr(x, "$.valueCodeableConcept.text")),
         _nonblank(vstr(x, "$.valueCodeableConcept.coding[0].display")),
+        _nonblank(vstr(x, "$.valueCodeableConcept.coding[0].code")),
         _nonblank(vstr(x, "$.coding[0].display")),
         _nonblank(vstr(x, "$.coding[0].code")),
     ]

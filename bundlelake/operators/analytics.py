@@ -164,7 +164,7 @@ def chronic_prevalence(codes: DataFrame, patient_ids: DataFrame,
             .select("code", "display",
                     F.coalesce("n_patients", F.lit(0)).cast("bigint").alias("n_patients"),
                     F.col("n_total").cast("bigint").alias("n_total"),
-                    (F.coalesce("n_patients", F.lit(0)) / F.col("n_total")).alias("prevalence")))
+                    F.try_divide(F.coalesce("n_patients", F.lit(0)), F.col("n_total")).alias("prevalence")))
 
 
 def provider_efficiency(encounters: DataFrame, claims: DataFrame,

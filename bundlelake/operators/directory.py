@@ -59,7 +59,7 @@ def directory_skips(directory_files: DataFrame, folders: list[str], types: list[
     """Directory entries not loaded, with a reason, plus unparseable files."""
     parsed = parse_files(directory_files.where(F.col("folder").isin(*folders))
                          .select("file_path", "body"))
-    bad_files = (parsed.where(F.col("doc").isNull())
+    bad_files = (parsed.where(~F.col("valid"))
                  .select("file_path", F.lit(None).cast("int").alias("pos"),
                          F.lit(None).cast("string").alias("resource_type"),
                          F.lit(None).cast("string").alias("resource_id"),

@@ -121,8 +121,8 @@ def patient_extension_map(patients: DataFrame) -> DataFrame:
             .agg(F.max_by("val", F.struct("p1", "p2")).alias("val")))
     maps = (last.groupBy("patient_id", "url")
             .agg(F.map_from_entries(F.collect_list(F.struct("k", "val"))).alias("values")))
-    return keys.join(maps, ["patient_id", "url"], "left") \
-        .select("patient_id", "url", "values")
+    same = (keys["patient_id"] == maps["patient_id"]) & keys["url"].eqNullSafe(maps["url"])
+    return keys.join(maps, same, "left").select(keys["patient_id"], keys["url"], "values")
 
 
 def patient_single_file(files: DataFrame) -> DataFrame:

@@ -172,8 +172,8 @@ def curate_warehouse(spark: SparkSession, folder: str, out: str | None = None,
 # -- encounter star ------------------------------------------------------------------
 
 def _key(column: str, name: str):
-    """Surrogate key: a 64-bit hash of the natural key (no global numbering)."""
-    return F.xxhash64(F.col(column)).alias(name)
+    """Surrogate key: 128 bits of a digest of the natural key; NULL where that is NULL."""
+    return F.substring(F.sha2(F.col(column).cast("string"), 256), 1, 32).alias(name)
 
 
 def star_tables(t: Tables) -> dict[str, DataFrame]:
@@ -196,17 +196,18 @@ def star_tables(t: Tables) -> dict[str, DataFrame]:
                          F.col("r.specialty_code").alias("specialty_code"),
                          F.col("r.specialty_display").alias("specialty_display")))
     orgs = D.load_organizations(files).select(
-        F.xxhash64("organization_id").alias("organization_key"), "organization_id", "name",
+        _key("organization_id", "organization_key"), "organization_id", "name",
         "type_code", "active")
     diagnoses = (A.condition_codes(t.staged_of("Condition"))
-                 .groupBy("system", "code").agg(F.count(F.lit(1)).alias("n_conditions"))
-                 .select(F.xxhash64("system", "code").alias("diagnosis_key"), "system", "code",
-                         "n_conditions"))
+                 .where("code IS NOT NULL")
+                 .groupBy("code").agg(F.min("system").alias("system"), F.count(F.lit(1)).alias("n_conditions"))
+                 .select(_key("code", "diagnosis_key"), "system", "code", "n_conditions"))
     return {
         "fact_encounter": fact.select(_key("encounter_id", "encounter_key"),
                                       _key("patient_id", "patient_key"),
                                       _key("organization_id", "organization_key"),
-                                      _key("practitioner_npi", "provider_key"), "*"),
+                                      _key("practitioner_npi", "provider_key"),
+                                      _key("primary_diagnosis_code", "diagnosis_key"), "*"),
         "dim_patient": patients.select(_key("patient_id", "patient_key"), "*"),
         "dim_provider": providers,
         "dim_organization": orgs,
@@ -274,10 +275,10 @@ def _required_of(name: str) -> list[str]:
 
 
 def json_normalize(spark: SparkSession, folder: str,
-                   resource_type: str | None = "Patient") -> DataFrame:
+                   resource_type: str | None = None) -> DataFrame:
     """Staged resources flattened to one column per nested object path.
 
-    ``resource_type=None`` flattens every staged resource into one wide table.
+    The wide table has all resources, or only those of ``resource_type``.
     """
     staged = Tables(spark, folder).staged()
     if resource_type:

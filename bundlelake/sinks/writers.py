@@ -13,7 +13,8 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, StringType, StructField, StructType,
                                TimestampType)
@@ -31,6 +32,14 @@ STAGED_SCHEMA = StructType([
 ])
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None while nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def _writers(df: DataFrame) -> int:
     """Number of writer tasks: the session's shuffle partition count."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

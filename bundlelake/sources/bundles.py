@@ -40,9 +40,21 @@ def spread(files: DataFrame, per_core: int = 2) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Add ``doc`` (VARIANT, NULL for invalid JSON) to (file_path, body) rows."""
-    return spread(files.select("file_path", "body")).select(
-        "file_path", parse("body").alias("doc"))
+    """(file_path, doc, valid, entries) of (file_path, body) rows.
+
+    ``doc`` is the body as VARIANT, which has a size limit (128 MiB); of larger
+    valid bodies only the elements of ``entry`` are parsed, each on its own.
+    ``valid`` tells whether the body is JSON, ``entries`` is NULL without a list.
+    """
+    # A repeated key isn't an error in JSON; the last one counts.
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    parsed = spread(files.select("file_path", "body")).select("file_path", "body", parse("body").alias("doc"))
+    large = F.from_json("body", "entry array<string>, bad string", {"columnNameOfCorruptRecord": "bad"})
+    is_json = F.col("body").isNotNull() & large["bad"].isNull()
+    return parsed.select(
+        "file_path", "doc", F.when(F.col("doc").isNotNull(), True).otherwise(is_json).alias("valid"),
+        F.when(F.col("doc").isNotNull(), varr("doc", "$.entry"))
+        .when(is_json, F.transform(large["entry"], parse)).alias("entries"))
 
 
 def file_entries(parsed: DataFrame, *keep: str) -> DataFrame:
@@ -53,7 +65,7 @@ def file_entries(parsed: DataFrame, *keep: str) -> DataFrame:
     """
     return (parsed
             .select("file_path", *keep,
-                    F.posexplode(varr("doc", "$.entry")).alias("pos", "entry"))
+                    F.posexplode("entries").alias("pos", "entry"))
             .select("file_path", *keep, "pos",
                     vvar("entry", "$.resource").alias("resource"))
             .withColumn("resource_type", vstr("resource", "$.resourceType"))

@@ -6,8 +6,7 @@ micro-batch of new files goes through the same rules as the batch load
 
 * files listed in an earlier run's progress list are skipped (anti-join on
   the path);
-* keys already staged -- in the staging table or in any earlier batch of this
-  stream -- are duplicates, so replays and restarts never add a row twice;
+* keys already in the staging table are duplicates;
 * every batch writes its staged rows, rejects and processed-file record into
   ``batch_id=<n>`` folders with overwrite, so a batch replayed after a crash
   replaces its own output instead of appending again;
@@ -15,8 +14,9 @@ micro-batch of new files goes through the same rules as the batch load
   writes succeeded, so a file whose load failed is picked up again.
 
 Files whose body does not parse are set aside and not recorded as processed.
-Within one micro-batch the first copy of a resource by (file_path, pos) wins;
-across batches the first batch to see a resource wins.
+Each batch keeps its first copy of a resource by (file_path, pos), and
+``staged_rows`` takes the first one over all batches. So the rows are the same
+however the files are spread over batches, and after any restart.
 """
 
 from __future__ import annotations
@@ -25,10 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
 
 from bundlelake.operators import ingest as I
-from bundlelake.sinks.writers import STAGED_SCHEMA
+from bundlelake.sinks.writers import STAGED_SCHEMA, read_if_present
 
 BATCH_STAGED_SCHEMA = StructType(STAGED_SCHEMA.fields + [StructField("batch_id", LongType())])
 KEY = ["resource_type", "resource_id"]
@@ -61,13 +60,6 @@ def landed_file_stream(spark: SparkSession, landing_dir: str,
     return raw.select(path.alias("file_path"), F.col("value").alias("body"))
 
 
-def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 class BatchLoader:
     """``foreachBatch`` function applying the load rules to each micro-batch."""
 
@@ -81,15 +73,9 @@ class BatchLoader:
         self.load_ts = load_ts
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
-        spark = files.sparkSession
         if self.processed is not None:
             files = files.join(self.processed, "file_path", "left_anti")
-        existing = self.staged_keys
-        earlier = _read_batches(spark, f"{self.out}/staged", BATCH_STAGED_SCHEMA)
-        if earlier is not None:
-            existing = existing.unionByName(
-                earlier.where(F.col("batch_id") < batch_id).select(*KEY))
-        added, set_aside = I.plan_ingest(files, self.routes, existing)
+        added, set_aside = I.plan_ingest(files, self.routes, self.staged_keys)
         load = F.current_timestamp() if self.load_ts is None else F.lit(self.load_ts)
         (added.withColumn("load_timestamp", load.cast("timestamp"))
          .select(*[f.name for f in STAGED_SCHEMA.fields])
@@ -119,8 +105,10 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every row the stream has added so far, over all committed batches."""
-    rows = _read_batches(spark, f"{out_dir.rstrip('/')}/staged", BATCH_STAGED_SCHEMA)
+    """The first copy of every resource that the stream has loaded so far, over all batches."""
+    rows = read_if_present(spark, f"{out_dir.rstrip('/')}/staged", BATCH_STAGED_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], BATCH_STAGED_SCHEMA)
-    return rows
+    place = F.struct("file_path", "pos", "batch_id")
+    first = rows.groupBy(*KEY).agg(F.min(place).alias("first"))
+    return rows.join(first, KEY).where(place == F.col("first")).select(*rows.columns)
