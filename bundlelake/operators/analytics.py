@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bundlelake.functions.fhir import (first_coding, hours_between, ref_id, ts, varr, vget,
-                                       vstr)
+from bundlelake.functions.fhir import (first_coding, hours_between, ref_id, ts, utc_date, varr,
+                                       vget, vstr)
 from bundlelake.operators.joins import bounded_broadcast
 from bundlelake.operators.sequence import next_at_or_after, previous_in_order
 
@@ -78,13 +78,15 @@ def encounters_by_org_class(encounters: DataFrame, organizations: DataFrame,
             .limit(top))
 
 
+def specialties(roles: DataFrame) -> DataFrame:
+    """The specialty of each practitioner's first role."""
+    return (roles.where(F.col("practitioner_id").isNotNull()).groupBy("practitioner_id")
+            .agg(F.min_by("specialty_display", "practitioner_role_id").alias("specialty_display")))
+
+
 def encounters_by_specialty(encounters: DataFrame, roles: DataFrame) -> DataFrame:
     """Encounter and practitioner counts per specialty of the first participant."""
-    first_role = (roles.where(F.col("practitioner_id").isNotNull())
-                  .groupBy("practitioner_id")
-                  .agg(F.min_by("specialty_display", "practitioner_role_id")
-                       .alias("specialty_display"))
-                  .withColumn("matched_npi", F.col("practitioner_id")))
+    first_role = specialties(roles).withColumn("matched_npi", F.col("practitioner_id"))
     joined = (encounters.select(F.col("practitioner_npi").alias("practitioner_id"))
               .join(bounded_broadcast(first_role), "practitioner_id", "left"))
     return (joined.groupBy("specialty_display")
@@ -102,8 +104,8 @@ def inpatient_stays(encounters: DataFrame, inpatient_codes: DataFrame) -> DataFr
             .join(codes, "encounter_class", "left_semi"))
 
 
-def readmission_30d(encounters: DataFrame, inpatient_codes: DataFrame) -> DataFrame:
-    """Per inpatient stay with a discharge: next inpatient admission and flag."""
+def next_admissions(encounters: DataFrame, inpatient_codes: DataFrame) -> DataFrame:
+    """Inpatient stays with a discharge; adds ``next_time``, ``days_to_readmit`` and ``readmitted``."""
     stays = inpatient_stays(encounters, inpatient_codes)
     index = stays.where(F.col("end_at").isNotNull())
     nxt = next_at_or_after(index, stays, "patient_id", point_time="end_at",
@@ -113,12 +115,14 @@ def readmission_30d(encounters: DataFrame, inpatient_codes: DataFrame) -> DataFr
     readmitted = F.coalesce(
         F.col("next_time") <= F.col("end_at") + F.expr(f"INTERVAL {READMIT_HOURS} HOURS"),
         F.lit(False))
-    return nxt.select("encounter_id", "patient_id",
-                      F.col("end_at").alias("discharge_at"),
-                      F.col("next_time").alias("next_admit_at"),
-                      days.alias("days_to_readmit"),
-                      readmitted.alias("readmitted"),
-                      "organization_id")
+    return nxt.withColumn("days_to_readmit", days).withColumn("readmitted", readmitted)
+
+
+def readmission_30d(encounters: DataFrame, inpatient_codes: DataFrame) -> DataFrame:
+    """Per inpatient stay with a discharge: next inpatient admission and flag."""
+    return next_admissions(encounters, inpatient_codes).select(
+        "encounter_id", "patient_id", F.col("end_at").alias("discharge_at"),
+        F.col("next_time").alias("next_admit_at"), "days_to_readmit", "readmitted", "organization_id")
 
 
 def readmission_rate_by_org(readmissions: DataFrame) -> DataFrame:
@@ -129,15 +133,19 @@ def readmission_rate_by_org(readmissions: DataFrame) -> DataFrame:
             .withColumn("rate", F.col("n_readmitted") / F.col("n_index")))
 
 
-def wait_time(encounters: DataFrame) -> DataFrame:
-    """Mean hours from the previous encounter's end to the next start, per org."""
+def wait_gaps(encounters: DataFrame) -> DataFrame:
+    """Encounters that follow another of the patient, with the hours between them as ``gap``."""
     enc = encounters.where(F.col("start_at").isNotNull() & not_in_error()
                            & F.col("patient_id").isNotNull())
     with_prev = previous_in_order(enc, "patient_id", "start_at", "encounter_id", "end_at")
     gap = hours_between(F.col("start_at"), F.col("prev_value"))
-    gaps = (with_prev.where(F.col("has_prev") & F.col("prev_value").isNotNull())
+    return (with_prev.where(F.col("has_prev") & F.col("prev_value").isNotNull())
             .withColumn("gap", gap).where(F.col("gap") >= 0))
-    return (gaps.groupBy("organization_id")
+
+
+def wait_time(encounters: DataFrame) -> DataFrame:
+    """Mean hours from the previous encounter's end to the next start, per org."""
+    return (wait_gaps(encounters).groupBy("organization_id")
             .agg(F.count(F.lit(1)).alias("n_gaps"), F.avg("gap").alias("avg_wait_hours")))
 
 
@@ -376,3 +384,69 @@ def monthly_utilization(encounters: DataFrame, inpatient_codes: DataFrame) -> Da
             .agg(F.count(F.lit(1)).cast("bigint").alias("n_encounters"),
                  F.countDistinct("patient_id").cast("bigint").alias("n_patients"),
                  F.count(F.when(F.col("inpatient"), 1)).cast("bigint").alias("n_inpatient")))
+
+
+# -- dashboard and note words ---------------------------------------------------------
+
+DASHBOARD = ["year", "organization_id", "encounter_class", "specialty"]
+
+
+def utilization_dashboard(encounters: DataFrame, roles: DataFrame, inpatient_codes: DataFrame) -> DataFrame:
+    """Encounters, patients, waits and readmissions for every subset of the dashboard's dimensions.
+
+    Encounters are summed by patient within the finest groups before they are
+    repeated for the 16 subsets; patients are then counted from one row each.
+    """
+    practitioner = specialties(roles).select(F.col("practitioner_id").alias("practitioner_npi"),
+                                             F.col("specialty_display").alias("specialty"))
+    enc = (encounters.where(not_in_error()).withColumn("year", F.year(utc_date("start_at")))
+           .join(bounded_broadcast(practitioner), "practitioner_npi", "left"))
+    keys = [*DASHBOARD, "patient_id"]
+    measures = (enc.select(*keys, F.lit(1).alias("encounter"))
+                .unionByName(wait_gaps(enc).select(*keys, "gap"), allowMissingColumns=True)
+                .unionByName(next_admissions(enc, inpatient_codes)
+                             .select(*keys, F.lit(1).alias("stay"), F.col("readmitted").cast("int").alias("again")),
+                             allowMissingColumns=True))
+    fine = measures.groupBy(*keys).agg(
+        F.count("encounter").alias("n_encounters"), F.sum("gap").alias("hours"), F.count("gap").alias("n_gaps"),
+        F.count("stay").alias("n_stays"), F.coalesce(F.sum("again"), F.lit(0)).alias("n_readmitted"))
+    levels = [[d for i, d in enumerate(DASHBOARD) if mask >> i & 1] for mask in range(1 << len(DASHBOARD))]
+    types = dict(fine.dtypes)
+    groups = F.explode(F.array(*[F.struct(
+        F.lit(",".join(level)).alias("level"),
+        *[(F.col(d) if d in level else F.lit(None).cast(types[d])).alias(d) for d in DASHBOARD]) for level in levels]))
+    counts = ["n_encounters", "hours", "n_gaps", "n_stays", "n_readmitted"]
+    group = [F.col(f"g.{c}").alias(c) for c in ("level", *DASHBOARD)]
+    return (fine.select("patient_id", *counts, groups.alias("g")).select(*group, "patient_id", *counts)
+            .groupBy("level", *DASHBOARD, "patient_id").agg(*[F.sum(c).alias(c) for c in counts])
+            .groupBy("level", *DASHBOARD)
+            .agg(F.count("patient_id").alias("n_patients"), *[F.sum(c).alias(c) for c in counts])
+            .select("level", *DASHBOARD, "n_encounters", "n_patients",
+                    F.try_divide("hours", "n_gaps").alias("avg_wait_hours"), "n_stays", "n_readmitted",
+                    F.try_divide("n_readmitted", "n_stays").alias("readmission_rate")))
+
+
+def stay_words(readmissions: DataFrame, documents: DataFrame) -> DataFrame:
+    """Distinct (``encounter_id``, ``readmitted``, ``word``) over the notes of each stay."""
+    notes = (documents.where(F.col("note_text").isNotNull())
+             .select("note_text", F.explode("encounter_refs").alias("ref"))
+             .select(ref_id("ref").alias("encounter_id"),
+                     F.explode(F.array_distinct(F.transform(
+                         F.regexp_extract_all("note_text", F.lit(r"(\p{L}+)"), 1), F.lower))).alias("word"))
+             .dropDuplicates())
+    return notes.join(readmissions.select("encounter_id", "readmitted"), "encounter_id")
+
+
+def words_before_readmission(words: DataFrame) -> DataFrame:
+    """How much more common each word is in stays followed by a readmission.
+
+    ``words`` holds the rows of ``stay_words``; it is read twice.
+    """
+    again = F.count(F.when(F.col("readmitted"), 1))
+    other = F.count(F.when(~F.col("readmitted"), 1))
+    totals = (words.select("encounter_id", "readmitted").dropDuplicates()
+              .agg(again.alias("again"), other.alias("other")).first())
+    return (words.groupBy("word").agg(again.alias("n_readmitted"), other.alias("n_other"))
+            .withColumn("share_readmitted", F.try_divide("n_readmitted", F.lit(totals.again)))
+            .withColumn("share_other", F.try_divide("n_other", F.lit(totals.other)))
+            .withColumn("lift", F.try_divide("share_readmitted", "share_other")))

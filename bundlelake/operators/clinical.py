@@ -121,13 +121,18 @@ def diagnostic_reports(reports: DataFrame) -> DataFrame:
         nonempty(vget(v, "$.result", RESULT_TYPE)).alias("results"))
 
 
+def report_results(reports: DataFrame) -> DataFrame:
+    """Every listed result of every report; ``reference`` may be missing."""
+    return (reports.select(F.col("resource_id").alias("diagnostic_report_id"),
+                           F.posexplode(varr(V, "$.result")).alias("result_pos", "r"))
+            .select("diagnostic_report_id", "result_pos", vstr("r", "$.reference").alias("reference"))
+            .withColumn("observation_id", ref_id("reference")))
+
+
 def report_observation_bridge(reports: DataFrame) -> DataFrame:
-    exploded = reports.select(F.col("resource_id").alias("diagnostic_report_id"),
-                              F.posexplode(varr(V, "$.result")).alias("result_pos", "r"))
-    ref = vstr("r", "$.reference")
-    return (exploded.where(ref.isNotNull() & (ref != ""))
-            .select("diagnostic_report_id", "result_pos",
-                    ref_id(ref).alias("observation_id")))
+    """Report to observation rows for the results that carry a reference."""
+    return (report_results(reports).where(F.col("reference") != "")
+            .drop("reference"))
 
 
 def curated_diagnostic_reports(reports: DataFrame) -> DataFrame:
@@ -326,3 +331,48 @@ def care_teams(rows: DataFrame) -> DataFrame:
         ts(vstr(v, "$.period.start")).alias("period_start"),
         ts(vstr(v, "$.period.end")).alias("period_end"),
         ref_id(vstr(v, "$.managingOrganization[0].reference")).alias("managing_org_id"))
+
+
+# -- allergies, imaging studies, provenance ---------------------------------------------
+
+def allergies(rows: DataFrame) -> DataFrame:
+    """One tidy row per staged AllergyIntolerance."""
+    v = _v()
+    code, display = _code_parts("$.code", "code", "display")
+    return rows.select(
+        F.col("resource_id").alias("allergy_id"),
+        ref_id(vstr(v, "$.patient.reference")).alias("patient_id"),
+        ref_id(vstr(v, "$.encounter.reference")).alias("encounter_id"),
+        vstr(v, "$.type").alias("type"),
+        vstr(v, "$.criticality").alias("criticality"),
+        nonempty(vget(v, "$.category", "array<string>")).alias("categories"),
+        code.alias("code"), display.alias("display"),
+        vstr(first_coding(v, "$.clinicalStatus"), "$.code").alias("clinical_status"),
+        vstr(first_coding(v, "$.verificationStatus"), "$.code").alias("verification_status"),
+        ts(vstr(v, "$.recordedDate")).alias("recorded_at"))
+
+
+def imaging_studies(rows: DataFrame) -> DataFrame:
+    """One tidy row per staged ImagingStudy with the modality of each series."""
+    v = _v()
+    return rows.select(
+        F.col("resource_id").alias("study_id"),
+        vstr(v, "$.status").alias("status"),
+        ref_id(vstr(v, "$.subject.reference")).alias("patient_id"),
+        ref_id(vstr(v, "$.encounter.reference")).alias("encounter_id"),
+        ts(vstr(v, "$.started")).alias("started"),
+        vget(v, "$.numberOfSeries", "int").alias("n_series"),
+        vget(v, "$.numberOfInstances", "int").alias("n_instances"),
+        nonempty(F.transform(varr(v, "$.series"), lambda s: vstr(s, "$.modality.code")))
+        .alias("modality_codes"))
+
+
+def provenances(rows: DataFrame) -> DataFrame:
+    """One tidy row per staged Provenance: what was recorded, when and by whom."""
+    v = _v()
+    return rows.select(
+        F.col("resource_id").alias("provenance_id"),
+        nonempty(ref_list(v, "$.target")).alias("target_refs"),
+        ts(vstr(v, "$.recorded")).alias("recorded"),
+        nonempty(F.transform(varr(v, "$.agent"), lambda a: vstr(a, "$.who.reference")))
+        .alias("agent_refs"))

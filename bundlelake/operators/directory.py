@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bundlelake.functions.fhir import (first_coding, json_text, joined_nonempty, ref_id,
-                                       varr, vget, vstr)
+                                       varr, vget, vstr, vvar)
 from bundlelake.operators.quality import enforce_required
 from bundlelake.sources.bundles import blank, file_entries, parse_files
 
@@ -64,15 +64,18 @@ def directory_skips(directory_files: DataFrame, folders: list[str], types: list[
                          F.lit(None).cast("string").alias("resource_type"),
                          F.lit(None).cast("string").alias("resource_id"),
                          F.lit("malformed_json").alias("reason")))
-    entries = file_entries(parsed)
-    first = F.min(F.struct("file_path", "pos")).over(Window.partitionBy(*key))
     reason = (F.when(blank(F.col("resource_type")), F.lit("missing_type"))
               .when(~F.col("resource_type").isin(*types), F.lit("unsupported_type"))
-              .when(blank(F.col("resource_id")), F.lit("missing_id"))
-              .when(F.struct("file_path", "pos") != first, F.lit("duplicate_id")))
-    return bad_files.unionByName(
-        entries.select("file_path", "pos", "resource_type", "resource_id",
-                       reason.alias("reason")).where(F.col("reason").isNotNull()))
+              .when(blank(F.col("resource_id")), F.lit("missing_id")))
+    entries = file_entries(parsed).select("file_path", "pos", "resource_type", "resource_id",
+                                          reason.alias("reason"))
+    # Only entries that could be loaded are compared with the first copy of their key.
+    first = F.min(F.struct("file_path", "pos")).over(Window.partitionBy(*key))
+    copies = (entries.where(F.col("reason").isNull()).withColumn("first", first)
+              .where(F.struct("file_path", "pos") != F.col("first")).drop("first")
+              .withColumn("reason", F.lit("duplicate_id")))
+    return (bad_files.unionByName(entries.where(F.col("reason").isNotNull()))
+            .unionByName(copies))
 
 
 def load_practitioner_resources(directory_files: DataFrame) -> DataFrame:
@@ -119,6 +122,18 @@ def practitioner_addresses(directory_files: DataFrame) -> DataFrame:
                     vstr("a", "$.country").alias("country")))
 
 
+def practitioner_telecoms(directory_files: DataFrame) -> DataFrame:
+    """Every telecom contact of every directory practitioner as its own row."""
+    return (_practitioner_docs(directory_files, "Practitioner")
+            .select(F.col("resource_id").alias("practitioner_id"),
+                    F.posexplode(varr("resource", "$.telecom")).alias("telecom_pos", "t"))
+            .select("practitioner_id", "telecom_pos",
+                    vstr("t", "$.system").alias("system"),
+                    vstr("t", "$.value").alias("value"),
+                    vstr("t", "$.use").alias("use"),
+                    json_text(vvar("t", "$.extension")).alias("extension")))
+
+
 ROLE_REQUIRED = ["practitioner_role_id", "practitioner_id"]
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bundlelake.functions.fhir import (as_list, first_coding, parse, ref_id, ts, varr, vget,
-                                       vstr)
+from bundlelake.functions.fhir import (as_list, first_coding, json_text, parse, ref_id, ts, varr,
+                                       vget, vstr, vvar)
 from bundlelake.operators.quality import enforce_required
 from bundlelake.sources.bundles import file_entries, parse_files
 
@@ -71,6 +71,33 @@ def eob_items(eobs: DataFrame) -> DataFrame:
         adjudication.alias("adjudication"))
 
 
+def flat_eobs(eobs: DataFrame) -> DataFrame:
+    """One tidy row per staged ExplanationOfBenefit; missing lists are empty arrays."""
+    v = F.col("v")
+
+    def elements(path):
+        return F.coalesce(varr(v, path), F.array().cast("array<variant>"))
+
+    insurers = F.filter(elements("$.insurance"), lambda i: vvar(i, "$.provider").isNotNull())
+    info = F.transform(elements("$.supportingInfo"), lambda s: F.struct(
+        vstr(s, "$.resourceType").alias("resourceType"), vstr(s, "$.id").alias("id"),
+        vstr(s, "$.status").alias("status"), vstr(s, "$.intent").alias("intent"),
+        vstr(s, "$.subject.reference").alias("subject"),
+        vstr(s, "$.requester.reference").alias("requester"),
+        F.coalesce(F.transform(as_list(s, "$.performer"), lambda p: vstr(p, "$.actor.reference")),
+                   F.array().cast("array<string>")).alias("performers")))
+    return eobs.select(
+        F.col("resource_id").alias("eob_id"),
+        vstr(v, "$.patient.reference").alias("patient_ref"),
+        vstr(v, "$.status").alias("status"),
+        json_text(vvar(v, "$.type")).alias("type"),
+        vstr(v, "$.use").alias("use"),
+        ts(vstr(v, "$.created")).alias("created"),
+        F.transform(insurers, lambda i: vstr(i, "$.provider.reference")).alias("insurer_refs"),
+        info.alias("extracted_info"),
+        F.col("resource"))
+
+
 def eob_contained(eobs: DataFrame) -> DataFrame:
     rows = eobs.select(F.col("resource_id").alias("eob_id"),
                        F.posexplode(varr("v", "$.contained")).alias("pos", "c"))

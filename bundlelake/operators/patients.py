@@ -63,6 +63,23 @@ def flat_patients(patients: DataFrame) -> DataFrame:
         F.col("resource"))
 
 
+def patient_json_columns(patients: DataFrame) -> DataFrame:
+    """Patients with race, ethnicity and birth place as JSON objects ``{"text": ...}``.
+
+    For database tables that keep these columns as JSON: a missing value is
+    the empty object, never NULL.
+    """
+    def as_object(text):
+        return F.to_json(F.struct(text.alias("text")))
+
+    v = F.col("v")
+    return patients.select(
+        F.col("resource_id").alias("patient_id"),
+        as_object(race(v)).alias("race"),
+        as_object(ethnicity(v)).alias("ethnicity"),
+        as_object(birth_place(v)).alias("birth_place"))
+
+
 def _geo(address, axis: str):
     values = F.flatten(F.transform(
         extensions_by_url(address, GEOLOCATION_URL),

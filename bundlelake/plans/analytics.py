@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundlelake.operators import analytics as A
+from bundlelake.operators import costs, profile, timeline
+from bundlelake.operators.clinical import document_references
 from bundlelake.operators.directory import load_organizations, practitioner_roles
 from bundlelake.operators.encounters import encounter_facts
+from bundlelake.sinks.writers import stored
 from bundlelake.sources.tables import Tables
 
 
@@ -111,3 +114,41 @@ def monthly_utilization(spark: SparkSession, folder: str) -> DataFrame:
     """Encounters, patients and inpatient encounters per organization and month."""
     t = Tables(spark, folder)
     return A.monthly_utilization(_encounters(t), t.value_set("inpatient_classes"))
+
+
+def utilization_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Utilisation figures by year, organization, class and specialty, for all drill-downs."""
+    t = Tables(spark, folder)
+    return A.utilization_dashboard(_encounters(t), practitioner_roles(t.directory_files())[0],
+                                   t.value_set("inpatient_classes"))
+
+
+def words_before_readmission(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of clinical notes that are more common in stays followed by a readmission."""
+    t = Tables(spark, folder)
+    readmissions = A.readmission_30d(_encounters(t), t.value_set("inpatient_classes"))
+    words = A.stay_words(readmissions, document_references(t.staged_of("DocumentReference")))
+    return A.words_before_readmission(stored(words, "stay_words"))
+
+
+def patient_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """All clinical events of each patient in order."""
+    return timeline.patient_timeline(
+        timeline.patient_events(Tables(spark, folder).staged_of(*timeline.EVENT_TIMES)))
+
+
+def claim_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed, submitted, covered and paid amounts of each claim."""
+    t = Tables(spark, folder)
+    return costs.claim_settlement(t.staged_of("Claim"), t.staged_of("ExplanationOfBenefit"))
+
+
+def cost_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """Claimed cost by gender, age, race, ethnicity, marital status and state."""
+    t = Tables(spark, folder)
+    return costs.cost_by_demographics(t.staged_of("Claim"), t.staged_of("Patient"))
+
+
+def field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that each staged resource type holds, how often and in which shape."""
+    return profile.field_profile(Tables(spark, folder).staged())

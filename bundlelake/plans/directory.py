@@ -5,18 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bundlelake.operators import directory as D
-from bundlelake.session import run_dir
+from bundlelake.sinks.writers import stored
 from bundlelake.sources.tables import Tables
 
 
+def organization_skips(files: DataFrame) -> DataFrame:
+    """Directory entries that the organization load skips, with the reason."""
+    return D.directory_skips(files, ["hospitals", "practitioners"], ["Organization"], ["resource_id"])
+
+
+def practitioner_skips(files: DataFrame) -> DataFrame:
+    """Directory entries that the practitioner load skips, with the reason."""
+    return D.directory_skips(files, ["practitioners"], ["Practitioner", "PractitionerRole"],
+                             ["resource_type", "resource_id"])
+
+
 def load_organizations(spark: SparkSession, folder: str) -> DataFrame:
-    """Organization table, first copy of each id."""
-    return D.load_organizations(Tables(spark, folder).directory_files())
+    """Write the organization table, first copy of each id, and the entries skipped by reason."""
+    files = Tables(spark, folder).directory_files()
+    return stored(D.load_organizations(files), "organizations", set_aside=organization_skips(files))
 
 
 def load_practitioners(spark: SparkSession, folder: str) -> DataFrame:
-    """Practitioner and PractitionerRole raw rows, first copy of each (type, id)."""
-    return D.load_practitioner_resources(Tables(spark, folder).directory_files())
+    """Write Practitioner and PractitionerRole raw rows, first copy of each (type, id), and the entries skipped."""
+    files = Tables(spark, folder).directory_files()
+    return stored(D.load_practitioner_resources(files), "practitioners_raw", "table_name",
+                  set_aside=practitioner_skips(files))
 
 
 def practitioners(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,26 +41,12 @@ def practitioner_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return D.practitioner_addresses(Tables(spark, folder).directory_files())
 
 
-def practitioner_roles(spark: SparkSession, folder: str) -> DataFrame:
-    """Curated practitioner roles that carry role and practitioner ids."""
-    return D.practitioner_roles(Tables(spark, folder).directory_files())[0]
+def practitioner_telecoms(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every telecom contact of every directory practitioner."""
+    return stored(D.practitioner_telecoms(Tables(spark, folder).directory_files()), "practitioner_telecoms")
 
 
-def run_directory_load(spark: SparkSession, folder: str, out: str | None = None) -> dict:
-    """Write organizations, the two practitioner raw tables and skip reports."""
-    files = Tables(spark, folder).directory_files()
-    out = out or run_dir(spark, "directory")
-    paths = {"organizations": f"{out}/organizations",
-             "practitioners_raw": f"{out}/practitioners_raw",
-             "organization_skips": f"{out}/organization_skips",
-             "practitioner_skips": f"{out}/practitioner_skips"}
-    D.load_organizations(files).write.mode("overwrite").parquet(paths["organizations"])
-    D.load_practitioner_resources(files).write.mode("overwrite") \
-        .partitionBy("table_name").parquet(paths["practitioners_raw"])
-    D.directory_skips(files, ["hospitals", "practitioners"], ["Organization"],
-                      ["resource_id"]).write.mode("overwrite").parquet(
-        paths["organization_skips"])
-    D.directory_skips(files, ["practitioners"], ["Practitioner", "PractitionerRole"],
-                      ["resource_type", "resource_id"]).write.mode("overwrite").parquet(
-        paths["practitioner_skips"])
-    return paths
+def practitioner_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the curated practitioner roles; those without a role or practitioner id are set aside."""
+    roles, incomplete = D.practitioner_roles(Tables(spark, folder).directory_files())
+    return stored(roles, "practitioner_roles", set_aside=incomplete)

@@ -1,7 +1,7 @@
 """Tidy and curated resource tables, each a function of (spark, tables folder).
 
-Curated tables with required columns return the rows that pass the check;
-``bundlelake.plans.warehouse`` writes both sides (loaded and set aside).
+Curated tables with required columns return the rows that pass the check and
+write both sides (loaded and set aside) to a fresh run folder.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from bundlelake.operators import eobs as E
 from bundlelake.operators import patients as PT
 from bundlelake.operators.encounters import curated_encounter as _curated_encounter
 from bundlelake.operators.encounters import flat_encounters as _flat_encounters
+from bundlelake.sinks.writers import stored
 from bundlelake.sources.tables import Tables
 
 
@@ -25,8 +26,13 @@ def _of(spark: SparkSession, folder: str, resource_type: str) -> DataFrame:
 # -- patients ---------------------------------------------------------------------
 
 def flat_patients(spark: SparkSession, folder: str) -> DataFrame:
-    """One tidy row per staged Patient."""
-    return PT.flat_patients(_of(spark, folder, "Patient"))
+    """Write the patients table: one tidy row per staged Patient."""
+    return stored(PT.flat_patients(_of(spark, folder, "Patient")), "patients")
+
+
+def patient_json_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients with race, ethnicity and birth place as JSON objects."""
+    return PT.patient_json_columns(_of(spark, folder, "Patient"))
 
 
 def patient_addresses(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,13 +68,14 @@ def clean_nested_patients(spark: SparkSession, folder: str) -> DataFrame:
 # -- encounters, conditions, observations -----------------------------------------
 
 def flat_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    """One tidy row per staged Encounter."""
-    return _flat_encounters(_of(spark, folder, "Encounter"))
+    """Write the encounters table: one tidy row per staged Encounter."""
+    return stored(_flat_encounters(_of(spark, folder, "Encounter")), "encounters")
 
 
 def curated_encounter(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse encounter table (rows with encounter and patient id)."""
-    return _curated_encounter(_of(spark, folder, "Encounter"))[0]
+    """Write the warehouse encounters by start date; those without encounter or patient id are set aside."""
+    rows, incomplete = _curated_encounter(_of(spark, folder, "Encounter"))
+    return stored(rows, "encounter", "start_date", incomplete)
 
 
 def flat_conditions(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +84,8 @@ def flat_conditions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curated_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse conditions with all codings."""
-    return C.curated_conditions(_of(spark, folder, "Condition"))
+    """Write the warehouse conditions with all codings by load date."""
+    return stored(C.curated_conditions(_of(spark, folder, "Condition")), "conditions", "load_date")
 
 
 def flat_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,8 +94,9 @@ def flat_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curated_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Warehouse observations (rows with observation and patient id)."""
-    return C.curated_observations(_of(spark, folder, "Observation"))[0]
+    """Write the warehouse observations by load date; those without observation or patient id are set aside."""
+    rows, incomplete = C.curated_observations(_of(spark, folder, "Observation"))
+    return stored(rows, "observations", "load_date", incomplete)
 
 
 def diagnostic_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,6 +155,18 @@ def care_teams(spark: SparkSession, folder: str) -> DataFrame:
     return C.care_teams(_of(spark, folder, "CareTeam"))
 
 
+def allergies(spark: SparkSession, folder: str) -> DataFrame:
+    return C.allergies(_of(spark, folder, "AllergyIntolerance"))
+
+
+def imaging_studies(spark: SparkSession, folder: str) -> DataFrame:
+    return C.imaging_studies(_of(spark, folder, "ImagingStudy"))
+
+
+def provenances(spark: SparkSession, folder: str) -> DataFrame:
+    return C.provenances(_of(spark, folder, "Provenance"))
+
+
 # -- care plans ---------------------------------------------------------------------
 
 def care_plans(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +229,14 @@ def curated_claims(spark: SparkSession, folder: str) -> DataFrame:
 # -- explanations of benefit and coverage --------------------------------------------
 
 def curated_eobs(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
-    return E.curated_eobs(_of(spark, folder, "ExplanationOfBenefit"), load_ts)[0]
+    """Write the warehouse explanations of benefit; those without id or patient are set aside."""
+    rows, incomplete = E.curated_eobs(_of(spark, folder, "ExplanationOfBenefit"), load_ts)
+    return stored(rows, "eobs", set_aside=incomplete)
+
+
+def flat_eobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the explanation-of-benefit table: one tidy row per staged resource."""
+    return stored(E.flat_eobs(_of(spark, folder, "ExplanationOfBenefit")), "explanations_of_benefit")
 
 
 def eob_items(spark: SparkSession, folder: str) -> DataFrame:

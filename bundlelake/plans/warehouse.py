@@ -22,8 +22,9 @@ from bundlelake.operators import directory as D
 from bundlelake.operators import eobs as E
 from bundlelake.operators import ingest as I
 from bundlelake.operators import patients as PT
-from bundlelake.operators.encounters import (ENCOUNTER_REQUIRED, curated_encounter,
+from bundlelake.operators.encounters import (ENCOUNTER_REQUIRED, curated_encounter_all,
                                              encounter_facts, flat_encounters)
+from bundlelake.operators.quality import enforce_required
 from bundlelake.session import run_dir
 from bundlelake.sinks.writers import (STAGED_SCHEMA, run_concurrently, write_curated,
                                      write_staged, write_table)
@@ -59,12 +60,19 @@ FLAT_TABLES = {
     "claim_diagnoses": ("Claim", CL.claim_diagnoses),
     "claim_insurance": ("Claim", CL.claim_insurance),
     "claim_supporting_info": ("Claim", CL.claim_supporting_info),
+    "explanations_of_benefit": ("ExplanationOfBenefit", E.flat_eobs),
     "eob_contained": ("ExplanationOfBenefit", E.eob_contained),
     "immunizations": ("Immunization", C.immunizations),
     "devices": ("Device", C.devices),
     "medication_requests": ("MedicationRequest", C.medication_requests),
     "supply_deliveries": ("SupplyDelivery", C.supply_deliveries),
     "procedures": ("Procedure", C.procedures),
+    "care_teams": ("CareTeam", C.care_teams),
+    "medications": ("Medication", C.medications),
+    "medication_administrations": ("MedicationAdministration", C.medication_administrations),
+    "allergies": ("AllergyIntolerance", C.allergies),
+    "imaging_studies": ("ImagingStudy", C.imaging_studies),
+    "provenances": ("Provenance", C.provenances),
 }
 
 
@@ -84,7 +92,6 @@ def flatten_bundles_to_tables(spark: SparkSession, folder: str,
     decided = spark.read.parquet(f"{out}/decisions")
     added, set_aside = I.plan_ingest(t.bundle_files(), t.routes(), empty_keys, decided)
     write_staged(added, f"{out}/staged", mode="overwrite")
-    set_aside.write.mode("overwrite").parquet(f"{out}/rejects")
     staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{out}/staged")
     n_rejects = write_table(set_aside, f"{out}/rejects")
     tables = {name: build(staged_of(staged, rtype))
@@ -101,72 +108,87 @@ def flatten_bundles_to_tables(spark: SparkSession, folder: str,
 
 # -- staging -> curated warehouse -----------------------------------------------------
 
-def _curated_specs(t: Tables, load_ts=None):
-    """(table, rows, rejected rows or None, partition column, cluster keys)."""
+def _curated_specs(t: Tables, load_ts=None) -> list[tuple]:
+    """(table, rows before the check, required columns, partition column, cluster keys)."""
     files = t.directory_files()
-    roles, roles_bad = D.practitioner_roles(files)
-    patients, patients_bad = PT.curated_patients(t.staged_of("Patient"))
-    obs, obs_bad = C.curated_observations(t.staged_of("Observation"))
-    enc, enc_bad = curated_encounter(t.staged_of("Encounter"))
-    eobs, eobs_bad = E.curated_eobs(t.staged_of("ExplanationOfBenefit"), load_ts)
-    procs = C.procedures(t.staged_of("Procedure"))
-    meds = C.medication_requests(t.staged_of("MedicationRequest"))
-    return [
-        ("practitioner_roles", roles, roles_bad, None, None),
-        ("patients", patients, patients_bad, None, None),
-        ("conditions", C.curated_conditions(t.staged_of("Condition")), None, "load_date",
-         ["patient_id"]),
-        ("observations", obs, obs_bad, "load_date", ["patient_id", "encounter_id"]),
-        ("organizations", D.load_organizations(files).drop("resource", "file_path"), None,
-         None, None),
-        ("encounter", enc, enc_bad, "start_date", ["organization_id", "encounter_class"]),
+    load = F.current_timestamp() if load_ts is None else F.lit(load_ts).cast("timestamp")
+    specs = [
+        ("practitioner_roles", D.practitioner_roles_all(files), D.ROLE_REQUIRED, None, None),
+        ("patients", PT.curated_patients_all(t.staged_of("Patient")), ["patient_id"], None, None),
+        ("conditions", C.curated_conditions(t.staged_of("Condition")),
+         ["condition_id", "patient_id", "encounter_id"], "load_date", ["patient_id"]),
+        ("observations", C.curated_observations_all(t.staged_of("Observation")),
+         C.OBSERVATION_REQUIRED, "load_date", ["patient_id", "encounter_id"]),
+        ("organizations", D.load_organizations(files).drop("resource", "file_path"),
+         ["organization_id"], None, None),
+        ("encounter", curated_encounter_all(t.staged_of("Encounter")), ENCOUNTER_REQUIRED,
+         "start_date", ["organization_id", "encounter_class"]),
         ("diagnostic_reports", C.curated_diagnostic_reports(t.staged_of("DiagnosticReport")),
-         None, "issued_date", ["patient_id"]),
+         ["diagnostic_report_id", "patient_id"], "issued_date", ["patient_id"]),
         ("diagnostic_report_observations",
-         C.report_observation_bridge(t.staged_of("DiagnosticReport")), None, None,
-         ["diagnostic_report_id"]),
-        ("claims", CL.curated_claims(t.staged_of("Claim")).drop("resource"), None,
+         C.report_results(t.staged_of("DiagnosticReport")).drop("reference"),
+         ["diagnostic_report_id", "observation_id"], None, ["diagnostic_report_id"]),
+        ("claims", CL.curated_claims(t.staged_of("Claim")).drop("resource"), ["claim_id"],
          "billable_start_date", ["patient_id"]),
-        ("care_teams", C.care_teams(t.staged_of("CareTeam")), None, None,
+        ("care_teams", C.care_teams(t.staged_of("CareTeam")), ["care_team_id"], None,
          ["patient_id", "encounter_id"]),
         ("care_team_participants",
-         CP.care_team_participants(t.staged_of("CareTeam"), t.staged_of("Claim")), None,
-         "claim_date", ["care_team_id"]),
-        ("procedures", procs.withColumn("performed_date", F.to_date("performed_start")), None,
-         "performed_date", ["subject_patient_id"]),
-        ("devices", C.curated_devices(t.staged_of("Device")), None, "load_date", ["device_id"]),
-        ("medication_requests", meds.withColumn("authored_date", F.to_date("authored_on")),
-         None, "authored_date", ["subject_patient_id"]),
-        ("medications", C.medications(t.staged_of("Medication")), None, "load_date",
+         CP.care_team_participants(t.staged_of("CareTeam"), t.staged_of("Claim")),
+         ["care_team_id", "member_id"], "claim_date", ["care_team_id"]),
+        ("procedures", C.procedures(t.staged_of("Procedure"))
+         .withColumn("performed_date", F.to_date("performed_start")),
+         ["procedure_id", "subject_patient_id"], "performed_date", ["subject_patient_id"]),
+        ("devices", C.curated_devices(t.staged_of("Device")), ["device_id"], "load_date",
+         ["device_id"]),
+        ("medication_requests", C.medication_requests(t.staged_of("MedicationRequest"))
+         .withColumn("authored_date", F.to_date("authored_on")),
+         ["medrequest_id", "subject_patient_id"], "authored_date", ["subject_patient_id"]),
+        ("medications", C.medications(t.staged_of("Medication")), ["medication_id"], "load_date",
          ["medication_id"]),
         ("medication_administration",
-         C.medication_administrations(t.staged_of("MedicationAdministration")), None,
-         "load_date", ["medadmin_id"]),
-        ("eobs", eobs, eobs_bad, None, None),
-        ("eob_items", E.eob_items(t.staged_of("ExplanationOfBenefit")), None, None,
+         C.medication_administrations(t.staged_of("MedicationAdministration")),
+         ["medadmin_id", "patient_id"], "load_date", ["medadmin_id"]),
+        ("eobs", E.curated_eobs_all(t.staged_of("ExplanationOfBenefit"), load_ts), E.EOB_REQUIRED,
+         None, None),
+        ("eob_items", E.eob_items(t.staged_of("ExplanationOfBenefit")), ["eob_id"], None,
          ["eob_id"]),
     ]
+    return [(name, rows.withColumn("load_timestamp", load), *rest) for name, rows, *rest in specs]
 
 
-def curate_warehouse(spark: SparkSession, folder: str, out: str | None = None,
-                     load_ts=None) -> DataFrame:
-    """Build every curated table: declared columns, required checks, partitioned appends."""
-    t = Tables(spark, folder)
+def _load_curated(spark: SparkSession, folder: str, out: str | None, load_ts) -> list[tuple]:
+    """Write each curated table and its set-aside rows; (table, kind, path, n_rows) of each."""
     out = out or run_dir(spark, "warehouse")
 
-    def task(name, rows, bad, partition, cluster):
+    def task(name, rows, required, partition, cluster):
         def run():
-            path = f"{out}/{name}"
-            done = [(name, "curated", path, write_curated(rows, path, partition, cluster))]
-            if bad is not None:
-                bad_path = f"{out}/rejects/{name}"
-                done.append((name, "rejected", bad_path,
-                             write_table(bad, bad_path, mode="append")))
-            return done
+            loaded, incomplete = enforce_required(rows, required)
+            path, bad_path = f"{out}/{name}", f"{out}/rejects/{name}"
+            return [(name, "curated", path, write_curated(loaded, path, partition, cluster)),
+                    (name, "rejected", bad_path,
+                     write_table(incomplete.withColumn("table_name", F.lit(name)), bad_path,
+                                 mode="append"))]
         return run
 
-    written = run_concurrently([task(*spec) for spec in _curated_specs(t, load_ts)])
-    return _summary(spark, [row for rows in written for row in rows])
+    written = run_concurrently([task(*spec) for spec in _curated_specs(Tables(spark, folder), load_ts)])
+    return [row for rows in written for row in rows]
+
+
+def curate_warehouse(spark: SparkSession, folder: str, out: str | None = None,
+                     load_ts=None) -> DataFrame:
+    """Build every curated table: declared columns, required checks, partitioned appends."""
+    return _summary(spark, _load_curated(spark, folder, out, load_ts))
+
+
+def curated_load_report(spark: SparkSession, folder: str, out: str | None = None,
+                        load_ts=None) -> DataFrame:
+    """Build every curated table and report rows read, loaded and set aside for each."""
+    def rows(kind):
+        return F.sum(F.when(F.col("kind") == kind, F.col("n_rows")).otherwise(0))
+
+    return (_summary(spark, _load_curated(spark, folder, out, load_ts)).groupBy("table_name")
+            .agg(F.sum("n_rows").alias("n_read"), rows("curated").alias("n_loaded"),
+                 rows("rejected").alias("n_set_aside")))
 
 
 # -- encounter star ------------------------------------------------------------------
@@ -239,11 +261,8 @@ def schema_ddl_text(spark: SparkSession, folder: str) -> DataFrame:
     the text is a grouped, ordered string aggregation over it.
     """
     rows = []
-    for name, df, bad, partition, cluster in _curated_specs(Tables(spark, folder)):
+    for name, df, required, partition, cluster in _curated_specs(Tables(spark, folder)):
         schema: StructType = df.schema
-        required = set()
-        if bad is not None:
-            required = {c for c in schema.names if c in _required_of(name)}
         for i, f in enumerate(schema.fields):
             rows.append((name, i, f.name, _sql_type(f.dataType), f.name in required,
                          partition, ",".join(cluster or [])))
@@ -268,12 +287,6 @@ def schema_ddl_text(spark: SparkSession, folder: str) -> DataFrame:
                  F.count(F.lit(1)).alias("n_columns")))
 
 
-def _required_of(name: str) -> list[str]:
-    return {"practitioner_roles": D.ROLE_REQUIRED, "patients": ["patient_id"],
-            "observations": C.OBSERVATION_REQUIRED, "encounter": ENCOUNTER_REQUIRED,
-            "eobs": E.EOB_REQUIRED}.get(name, [])
-
-
 def json_normalize(spark: SparkSession, folder: str,
                    resource_type: str | None = None) -> DataFrame:
     """Staged resources flattened to one column per nested object path.

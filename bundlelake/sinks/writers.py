@@ -20,6 +20,7 @@ from pyspark.sql.types import (IntegerType, StringType, StructField, StructType,
                                TimestampType)
 
 from bundlelake.operators.ingest import counts_by_type, reason_counts
+from bundlelake.session import run_dir
 
 STAGED_SCHEMA = StructType([
     StructField("file_path", StringType()),
@@ -40,21 +41,17 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
         return None
 
 
-def _writers(df: DataFrame) -> int:
-    """Number of writer tasks: the session's shuffle partition count."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def write_staged(added: DataFrame, path: str, load_ts=None, mode: str = "append") -> None:
     """Append staged rows, one partition folder per resource type.
 
     Rows are clustered by type before the write so each task writes few
-    files per partition.
+    files per partition; adaptive execution sizes the writer tasks by data and
+    splits a type that is too large for one.
     """
     load = F.current_timestamp() if load_ts is None else F.lit(load_ts).cast("timestamp")
     (added.withColumn("load_timestamp", load)
      .select(*[f.name for f in STAGED_SCHEMA.fields])
-     .repartitionByRange(_writers(added), "resource_type", "resource_id")
+     .hint("rebalance", "resource_type")
      .sortWithinPartitions("resource_type", "resource_id")
      .write.mode(mode).partitionBy("resource_type").parquet(path))
 
@@ -86,8 +83,8 @@ def write_ingest(added: DataFrame, set_aside: DataFrame, routes: DataFrame, out:
 def counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     """``df`` with a row-count metric filled in by the action that writes it.
 
-    Attach it after any range repartition: the sampling job that picks range
-    bounds would otherwise add its rows to the count.
+    Attach it last: a job that samples rows for a range repartition would
+    otherwise add them to the count.
     """
     obs = Observation(f"rows_{uuid.uuid4().hex}")
     return df.observe(obs, F.count(F.lit(1)).alias("n_rows")), obs
@@ -112,11 +109,9 @@ def write_curated(df: DataFrame, path: str, partition_by: str | None = None,
     out = df
     keys = ([partition_by] if partition_by else []) + list(cluster_by or [])
     if keys:
-        # Range partitioning on (partition column, cluster keys): a hot day is
-        # split across writers, each file covers a narrow key range, and the
-        # explicit count keeps adaptive execution from folding all writes
-        # into one task.
-        out = out.repartitionByRange(_writers(df), *keys).sortWithinPartitions(*keys)
+        # Rebalancing lets adaptive execution size the writer tasks by data: a
+        # hot day is split across writers, small days share one.
+        out = out.hint("rebalance", keys[0]).sortWithinPartitions(*keys)
     out, obs = counted(out)
     writer = out.write.mode(mode)
     if partition_by:
@@ -125,6 +120,19 @@ def write_curated(df: DataFrame, path: str, partition_by: str | None = None,
     return int(obs.get["n_rows"])
 
 
+def stored(df: DataFrame, name: str, partition_by: str | None = None,
+           set_aside: DataFrame | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` of a fresh run folder and return the written rows.
+
+    Rows that a load sets aside go to ``set_aside`` beside the table.
+    """
+    out = run_dir(df.sparkSession, name)
+    write_curated(df, f"{out}/{name}", partition_by)
+    if set_aside is not None:
+        write_table(set_aside, f"{out}/set_aside")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{out}/{name}").select(*df.columns)
+
+
 def run_concurrently(tasks: list[Callable[[], list]], parallel: int = 4) -> list:
     """Run independent write tasks as concurrent Spark jobs; their results in order.
 

@@ -14,8 +14,8 @@ def _plan(df) -> str:
 
 
 def test_staged_type_filter_and_columns_reach_the_scan(spark, sf001):
-    plan = _plan(resources.flat_encounters(spark, sf001))
-    assert "PushedFilters: [IsNotNull(resource_type), EqualTo(resource_type,Encounter)]" in plan
+    plan = _plan(resources.flat_observations(spark, sf001))
+    assert "PushedFilters: [IsNotNull(resource_type), EqualTo(resource_type,Observation)]" in plan
     scan = [line for line in plan.splitlines() if "staged_resources" in line][0]
     assert "load_timestamp" not in scan and "source_file" not in scan
 
