@@ -1,14 +1,17 @@
 """Whole-document helpers: empty-to-NULL cleaning, dotted flattening and
 readable text for coded or nested FHIR values.
 
-All three are generated Spark expressions: the first walks a DataFrame
-schema, the second walks the object paths found in the data (a distributed
-distinct over paths, never over rows), the third unrolls a fixed-depth
-fallback chain over VARIANT values.
+The first two are generated Spark expressions: one walks a DataFrame schema,
+the other the object paths found in the data (a distributed distinct over
+paths, never over rows). Readable text may lie at any depth, which column
+expressions can't follow, so it is found in a pandas UDF.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
@@ -99,46 +102,52 @@ def normalize(df: DataFrame, v: str = "v", keep: tuple[str, ...] = (),
 
 # -- readable text -------------------------------------------------------------
 
-def _nonblank(c: Column) -> Column:
-    return F.when(F.trim(c) != "", c)
-
-
-def human_readable(x: Column, depth: int = 2) -> Column:
+# Where readable text stands in a FHIR value, most telling first.
+TEXT_PATHS = ["text", "display", "valueString", "valueCoding.display", "valueCoding.code",
+              "valueCodeableConcept.text", "valueCodeableConcept.coding.0.display",
+              "valueCodeableConcept.coding.0.code", "coding.0.display", "coding.0.code"]
+
+
+def _at(value, path: str):
+    for step in path.split("."):
+        if isinstance(value, dict):
+            value = value.get(step)
+        else:
+            value = value[0] if isinstance(value, list) and value and step == "0" else None
+    return value
+
+
+def readable_text(value) -> str | None:
+    """The first readable text in a parsed JSON value, at any depth; None if there is none."""
+    if isinstance(value, str):
+        return value if value.strip() else None
+    if isinstance(value, list):
+        return next((text for text in map(readable_text, value) if text), None)
+    if not isinstance(value, dict):
+        return None if value is None else json.dumps(value)
+    for path in TEXT_PATHS:
+        found = _at(value, path)
+        if isinstance(found, str) and found.strip():
+            return found
+    nested = value.get("extension")
+    categories = [e for e in nested if _at(e, "url") == "ombCategory"] if isinstance(nested, list) else []
+    return readable_text(categories[:1]) or readable_text(nested) or readable_text(value.get("category"))
+
+
+def human_readable(x: Column) -> Column:
     """Readable text for a FHIR value (VARIANT), first hit wins:
 
     a string itself; for a list, the first element with readable text; then
     ``text``, ``display``, ``valueString``, ``valueCoding`` display or code,
     ``valueCodeableConcept``, the first coding's display or code, an
     ``ombCategory`` sub-extension, nested ``extension`` and ``category``.
-    Nesting is followed ``depth`` levels deep.
     """
-    is_obj = _as_object(x).isNotNull()
-    as_list = varr(x, "$")
-    scalar = F.when(~is_obj & as_list.isNull(), _nonblank(vstr(x, "$")))
-    chain = [
-        scalar,
-        _nonblank(vstr(x, "$.text")),
-        _nonblank(vstr(x, "$.display")),
-        _nonblank(vstr(x, "$.valueString")),
-        _nonblank(vstr(x, "$.valueCoding.display")),
-        _nonblank(vstr(x, "$.valueCoding.code")),
-        _nonblank(vstr(x, "$.valueCodeableConcept.text")),
-        _nonblank(vstr(x, "$.valueCodeableConcept.coding[0].display")),
-        _nonblank(vstr(x, "$.valueCodeableConcept.coding[0].code")),
-        _nonblank(vstr(x, "$.coding[0].display")),
-        _nonblank(vstr(x, "$.coding[0].code")),
-    ]
-    if depth > 0:
-        omb = F.filter(F.coalesce(varr(x, "$.extension"), F.array()),
-                       lambda e: vstr(e, "$.url") == F.lit("ombCategory"))
-        chain += [
-            F.get(F.filter(F.transform(as_list, lambda e: human_readable(e, depth - 1)),
-                           lambda s: s.isNotNull()), 0),
-            human_readable(vvar(F.get(omb, 0), "$"), depth - 1),
-            human_readable(vvar(x, "$.extension"), depth - 1),
-            human_readable(vvar(x, "$.category"), depth - 1),
-        ]
-    return F.coalesce(*chain)
+    @F.pandas_udf("string")
+    def text(values: pd.Series) -> pd.Series:
+        # numbers keep the digits they are written with
+        return values.map(lambda t: None if t is None else readable_text(json.loads(t, parse_float=str, parse_int=str)))
+
+    return text(F.to_json(x))
 
 
 def field_values(rows: DataFrame, v: str = "v", keep: tuple[str, ...] = ()) -> DataFrame:

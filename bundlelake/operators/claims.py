@@ -131,21 +131,19 @@ def dedupe_supporting_info(info: DataFrame) -> DataFrame:
 
 def claim_info_by_sequence(claims: DataFrame) -> DataFrame:
     """Positions of supporting info, diagnoses and insurance per (claim, sequence)."""
-    parts = None
-    for field, kind in (("supportingInfo", "s"), ("diagnosis", "d"), ("insurance", "i")):
-        p = (_exploded(claims, field, "pos")
-             .select("claim_id", vget("x", "$.sequence", "int").alias("sequence"),
-                     F.lit(kind).alias("kind"), "pos")
-             .where(F.col("sequence").isNotNull()))
-        parts = p if parts is None else parts.unionByName(p)
-
-    def positions(kind):
-        return F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.col("pos"))))
-
-    return (parts.groupBy("claim_id", "sequence")
-            .agg(positions("s").alias("supporting_info_pos"),
-                 positions("d").alias("diagnosis_pos"),
-                 positions("i").alias("insurance_pos")))
+    fields = {"supporting_info_pos": "$.supportingInfo", "diagnosis_pos": "$.diagnosis",
+              "insurance_pos": "$.insurance"}
+    lists = [F.coalesce(F.transform(varr("v", path), lambda x: vget(x, "$.sequence", "int")),
+                        F.array().cast("array<int>")).alias(name) for name, path in fields.items()]
+    rows = claims.select(F.col("resource_id").alias("claim_id"), *lists)
+    sequences = F.array_distinct(F.filter(F.concat(*fields), lambda s: s.isNotNull()))
+
+    def positions(name):
+        return F.filter(F.transform(name, lambda s, i: F.when(s == F.col("sequence"), i)),
+                        lambda i: i.isNotNull()).alias(name)
+
+    return (rows.withColumn("sequence", F.explode(sequences))
+            .select("claim_id", "sequence", *[positions(name) for name in fields]))
 
 
 def claims_with_items(claims: DataFrame) -> DataFrame:

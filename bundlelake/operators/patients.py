@@ -123,23 +123,20 @@ def patient_extension_map(patients: DataFrame) -> DataFrame:
 
     A repeated nested url keeps the later value; NULL when nothing yields a value.
     """
-    top = patients.select(F.col("resource_id").alias("patient_id"),
-                          F.posexplode(varr("v", "$.extension")).alias("p1", "e"))
-    top = top.withColumn("url", vstr("e", "$.url"))
-    keys = top.select("patient_id", "url").dropDuplicates()
-    nested = (top.select("patient_id", "url", "p1",
-                         F.posexplode(varr("e", "$.extension")).alias("p2", "n"))
-              .select("patient_id", "url", "p1", "p2",
-                      vstr("n", "$.url").alias("k"),
-                      F.coalesce(vstr("n", "$.valueString"),
-                                 vstr("n", "$.valueCoding.display")).alias("val"))
-              .where(F.col("k").isNotNull() & F.col("val").isNotNull()))
-    last = (nested.groupBy("patient_id", "url", "k")
-            .agg(F.max_by("val", F.struct("p1", "p2")).alias("val")))
-    maps = (last.groupBy("patient_id", "url")
-            .agg(F.map_from_entries(F.collect_list(F.struct("k", "val"))).alias("values")))
-    same = (keys["patient_id"] == maps["patient_id"]) & keys["url"].eqNullSafe(maps["url"])
-    return keys.join(maps, same, "left").select(keys["patient_id"], keys["url"], "values")
+    none = F.array().cast("array<variant>")
+    pairs = F.flatten(F.transform(varr("v", "$.extension"), lambda e: F.transform(
+        F.coalesce(varr(e, "$.extension"), none), lambda n: F.struct(
+            vstr(e, "$.url").alias("url"), vstr(n, "$.url").alias("k"),
+            F.coalesce(vstr(n, "$.valueString"), vstr(n, "$.valueCoding.display")).alias("val")))))
+    urls = F.array_distinct(F.transform(varr("v", "$.extension"), lambda e: vstr(e, "$.url")))
+    rows = (patients.select(F.col("resource_id").alias("patient_id"), pairs.alias("pairs"), urls.alias("urls"))
+            .select("patient_id", "pairs", F.explode("urls").alias("url"))
+            .withColumn("pairs", F.filter("pairs", lambda p: p["url"].eqNullSafe(F.col("url"))
+                                          & p["k"].isNotNull() & p["val"].isNotNull())))
+    keys = F.array_distinct(F.transform("pairs", lambda p: p["k"]))
+    values = F.transform(keys, lambda k: F.element_at(F.filter("pairs", lambda p: p["k"] == k), -1)["val"])
+    return rows.select("patient_id", "url",
+                       F.when(F.size("pairs") > 0, F.map_from_arrays(keys, values)).alias("values"))
 
 
 def patient_single_file(files: DataFrame) -> DataFrame:
