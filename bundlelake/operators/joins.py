@@ -1,23 +1,17 @@
-"""Join helpers that keep broadcasts behind a measured size bound."""
+"""Join helpers that keep broadcasts behind a measured size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a dimension may have to be shipped to every executor.
-# Directory tables (organizations, practitioner roles, routes, value sets) sit
-# far below it; anything above it is joined by shuffle and left to adaptive
-# execution (which still converts to a broadcast if the runtime size is small
-# and splits skewed partitions otherwise).
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimensions up to this many bytes of text are shipped to every executor. Directory
+# tables (organizations, practitioner roles, routes, value sets) are far smaller; a
+# larger side is joined by a shuffle, whose skewed partitions adaptive execution splits.
+BROADCAST_BYTES = 64 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The count only scans ``df`` up to ``max_rows + 1`` rows, so checking a
-    large table stays cheap.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its rows measure at most ``max_bytes`` as text, else ``df``."""
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time (timestamps in FHIR carry
 # offsets and dates are taken in UTC), adaptive execution with skew-join
@@ -64,3 +64,14 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the work folder for one run of job ``name``."""
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` below the work folder and read it back.
+
+    Later steps read the written rows: nothing before them is computed again,
+    also when executors are lost.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

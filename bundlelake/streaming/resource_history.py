@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from bundlelake.functions.fhir import json_text, parse
 from bundlelake.operators import ingest as I
+from bundlelake.session import saved
 from bundlelake.sinks.writers import read_if_present
 
 DELIVERIES = "delivery_id long, file_path string, body string, modified_at timestamp"
@@ -33,10 +34,9 @@ def start_history_stream(spark: SparkSession, deliveries: str, out: str, routes:
     """
     def load(batch: DataFrame, batch_id: int) -> None:
         files = batch.select(F.col("delivery_id").cast("string").alias("file_path"), "body")
-        entries = I.entry_reasons(files, routes)
-        valid = entries.where(F.col("reason").isNull()).drop("reason")
+        entries = saved(I.entry_reasons(files, routes), "delivered-entries")
         times = batch.select("delivery_id", F.col("modified_at").alias("valid_from"))
-        (I.added_rows(files, valid).withColumn("delivery_id", F.col("file_path").cast("long"))
+        (entries.where(F.col("reason").isNull()).withColumn("delivery_id", F.col("file_path").cast("long"))
          .join(times, "delivery_id").select(*STATE, "valid_from", "resource")
          .write.mode("overwrite").parquet(f"{out}/states/batch_id={batch_id}"))
         (entries.where(F.col("reason").isNotNull())
