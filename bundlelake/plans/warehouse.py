@@ -167,7 +167,8 @@ def _load_curated(spark: SparkSession, folder: str, out: str | None, load_ts) ->
                                  mode="append"))]
         return run
 
-    written = run_concurrently([task(*spec) for spec in _curated_specs(Tables(spark, folder), load_ts)])
+    tables = Tables(spark, folder).split_by_type()
+    written = run_concurrently([task(*spec) for spec in _curated_specs(tables, load_ts)])
     return [row for rows in written for row in rows]
 
 

@@ -21,16 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bundlelake.functions.fhir import parse
-from bundlelake.session import apply_job_conf
+from bundlelake.session import apply_job_conf, run_dir
 
 
 class Tables:
-    """Lazy readers over one folder of input tables."""
+    """Lazy readers over one folder of input tables; ``staged`` replaces its staging table."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, staged: DataFrame | None = None):
         apply_job_conf(spark)
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._staged = staged
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
@@ -42,7 +43,7 @@ class Tables:
         return self.read("directory_files")
 
     def staged(self) -> DataFrame:
-        return self.read("staged_resources")
+        return self.read("staged_resources") if self._staged is None else self._staged
 
     def processed_files(self) -> DataFrame:
         return self.read("processed_files")
@@ -62,6 +63,16 @@ class Tables:
         """Staged rows of the given types with the resource parsed as ``v``."""
         return staged_of(self.staged(), *resource_types)
 
+    def split_by_type(self) -> Tables:
+        """The same tables with the staging rows written into one partition per resource type.
+
+        For jobs that read many types: each read then opens the files of its type only.
+        """
+        path = run_dir(self.spark, "staged-by-type")
+        rows = self.staged()
+        rows.hint("rebalance", "resource_type").write.partitionBy("resource_type").parquet(path)
+        return Tables(self.spark, self.folder, self.spark.read.schema(rows.schema).parquet(path))
+
 
 def staged_of(staged: DataFrame, *resource_types: str) -> DataFrame:
     """Rows of ``staged`` of the given types, with ``v`` = parsed resource."""
