@@ -103,11 +103,12 @@ def test_benchmark_items_with_other_values(spark):
     mixed = item.replace("30", "45", 1)
     rng = random.Random(2)
     around = [prose(rng, 50) + ". ", ". " + prose(rng, 50)]
-    texts = [item.join(around), other.join(around), mixed.join(around), "".join(around), None, "", item[:60], item.upper()]
+    texts = [item.join(around), other.join(around), mixed.join(around), "".join(around), None, "", item[:60], item.upper(),
+             other.replace("Bob", "Anna").replace("Rome", "Paris").lower().join(around)]
     benchmark = spark.createDataFrame([(7, item, 1), (8, None, 1), (9, "two words", 1)], "item_id long, text string, h int")
     found = {(r.doc_id, r.item_id): r.other_values for r in contaminated(docs(spark, texts), benchmark).collect()}
-    assert found[0, 7] is False and found[1, 7] is True and {d for d, _ in found} == {0, 1}
-    assert {r.doc_id for r in drop_contaminated(docs(spark, texts), benchmark).collect()} == {2, 3, 4, 5, 6, 7}
+    assert found == {(0, 7): False, (1, 7): True, (7, 7): False, (8, 7): True}
+    assert {r.doc_id for r in drop_contaminated(docs(spark, texts), benchmark).collect()} == {2, 3, 4, 5, 6}
     assert contaminated(docs(spark, texts), benchmark.limit(0)).count() == 0
     assert contaminated(docs(spark, []), benchmark).count() == 0
 
