@@ -24,6 +24,10 @@ def without_white_space(text: Column) -> Column:
                   F.coalesce(text, F.lit("")))
 
 
+def _length(text: str) -> Column:
+    return F.char_length(F.coalesce(text, F.lit("")))
+
+
 def _digest(text: str) -> Column:
     return F.sha2(without_white_space(F.col(text)), 256)
 
@@ -39,42 +43,60 @@ def exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFra
     document of that length. Rows repeated under one doc_id all count in
     ``group_size`` and share one decision. An empty table gives an empty result.
     """
-    return _grouped(docs, filter_bits)[0]
-
-
-def _grouped(docs: DataFrame, filter_bits: int) -> tuple[DataFrame, Broadcast]:
-    rows = saved(docs.select("doc_id", F.char_length(F.coalesce("text", F.lit(""))).alias("n"),
-                             _digest("text").alias("text_sha256"))
-                 .withColumn("h", F.xxhash64("text_sha256")), "exact-digests")
-    repeats = build_repeat_filter(rows, "h", filter_bits)
-    rows = rows.withColumn("maybe", maybe_repeated("h", repeats))
-
-    first = F.min(F.struct((-F.col("n")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"),
-                           F.col("doc_id").alias("id")))
+    rows, _ = _digests(docs, filter_bits)
     # The groups are written so that the join reads two plain shuffles, whose
     # large partitions (a text with very many copies) Spark splits.
     groups = saved(rows.where("maybe").groupBy("text_sha256")
-                   .agg(first["id"].alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+                   .agg(_first()["id"].alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
                    "exact-groups")
     grouped = rows.where("maybe").join(groups, "text_sha256")
     single = rows.where("not maybe").withColumns({"keep_id": F.col("doc_id"),
                                                   "group_size": F.lit(1).cast("long")})
     columns = ["doc_id", "keep_id", "group_size",
                F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]
-    return grouped.select(columns).unionByName(single.select(columns)), repeats
+    return grouped.select(columns).unionByName(single.select(columns))
+
+
+def _digests(docs: DataFrame, filter_bits: int) -> tuple[DataFrame, Broadcast]:
+    """Id, length and digest of each row and whether the digest is ``maybe`` repeated, with the filter that tells."""
+    rows = saved(docs.select("doc_id", _length("text").alias("n"), _digest("text").alias("text_sha256"))
+                 .withColumn("h", F.xxhash64("text_sha256")), "exact-digests")
+    repeats = build_repeat_filter(rows, "h", filter_bits)
+    return rows.withColumn("maybe", maybe_repeated("h", repeats)), repeats
+
+
+def _first(*more: str) -> Column:
+    """The row of a group that stays, with the columns ``more``."""
+    return F.min(F.struct((-F.col("n")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"),
+                          F.col("doc_id").alias("id"), *more))
 
 
 def drop_exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """``docs`` with one document for each distinct text, all columns as they were.
+    """``docs`` with one row for each distinct text, all columns as they were.
 
-    Only documents whose digest possibly repeats are joined with the decisions.
+    The row is chosen as in ``exact_duplicates``; of rows with the same doc_id,
+    text and length, any one stays. Only rows whose digest possibly repeats are
+    joined with the decisions.
     """
-    groups, repeats = _grouped(docs, filter_bits)
-    dropped = groups.where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    maybe = maybe_repeated(F.xxhash64(_digest("text")), repeats)
+    rows, repeats = _digests(docs, filter_bits)
+    stay = saved(rows.where("maybe").groupBy("text_sha256", "doc_id", "n").agg(F.count(F.lit(1)).alias("rows"))
+                 .groupBy("text_sha256").agg(_first("rows").alias("first"))
+                 .select(F.col("text_sha256").alias("stay_sha256"), F.col("first.id").alias("stay_id"),
+                         (-F.col("first.shorter")).alias("stay_n"), F.col("first.rows").alias("stay_rows")),
+                 "exact-stay")
+    digest = _digest("text")
+    maybe = maybe_repeated(F.xxhash64(digest), repeats)
     unsure = docs.where(maybe)
-    return (docs.where(~maybe).unionByName(
-        unsure.join(dropped, unsure["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")))
+
+    def chosen(which: DataFrame, how: str) -> DataFrame:
+        return unsure.join(which, (digest == which["stay_sha256"]) & (_length("text") == which["stay_n"])
+                           & unsure["doc_id"].eqNullSafe(which["stay_id"]), how)
+
+    kept = docs.where(~maybe).unionByName(chosen(stay.where("stay_rows = 1"), "left_semi"))
+    equal = stay.where("stay_rows > 1")
+    if equal.isEmpty():
+        return kept
+    return kept.unionByName(chosen(equal, "inner").dropDuplicates(["stay_sha256"]).select(docs.columns))
 
 
 def exact_duplicate_groups(spark, folder: str) -> DataFrame:

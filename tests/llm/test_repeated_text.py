@@ -134,6 +134,14 @@ def test_exact_copies_match_brute_force(spark, bits):
     assert {r.doc_id for r in kept.collect()} == {d for d, e in expected.items() if e[2]}
 
 
+def test_exact_copies_with_missing_and_repeated_ids(spark):
+    rows = [(None, "ab", "", 1), (1, "ab", "", 1), (None, "cd ", "", 1), (2, "cd", "", 1),
+            (5, "one", "", 1), (5, "one", "", 1), (5, "two", "", 1), (6, "two ", "", 1), (5, "th ree", "", 1), (5, "three", "", 1)]
+    kept = drop_exact_duplicates(spark.createDataFrame(rows, SCHEMA))
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [
+        ("ab", 1), ("cd ", None), ("one", 5), ("th ree", 5), ("two ", 6)]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (remove_repeated_strings, remove_repeated_chunks, exact_duplicates, drop_exact_duplicates):
