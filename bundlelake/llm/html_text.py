@@ -23,11 +23,18 @@ from bundlelake.llm.storage import read_table
 # Elements that never belong to the main text.
 LEFT_OUT = frozenset("""head nav footer aside form script style noscript template button select textarea
     dialog iframe object svg canvas menu""".split())
-# Names in class, id or role that mark such parts. Words of a name are separated by signs.
+# Whole names in class, id or role that mark such parts, in lower case with hyphens.
 LEFT_OUT_NAMES = frozenset("""ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies disqus footer header menu modal nav navbar
     navigation newsletter notice popup promo promotion related replies respond search share sharing sidebar social
-    sponsor sponsored subscribe toolbar widget""".split())
+    sponsor sponsored subscribe toolbar widget
+    ad-banner ad-container ad-slot cookie-banner cookie-consent cookie-notice main-menu main-nav nav-bar nav-menu
+    newsletter-signup page-footer related-articles related-links related-posts search-box search-form share-buttons
+    share-links site-footer site-header site-nav social-links social-media social-share widget-area""".split())
+COMMENT_NAMES = frozenset("""comment comments comment-body comment-form comment-list comments-area comments-section
+    disqus replies respond""".split())
+# Their ids are targets of links and tell what the text is about.
+LINK_TARGETS = frozenset("h1 h2 h3 h4 h5 h6 section p dt dd a".split())
 # Elements that end a line of text.
 BLOCKS = frozenset("""address article aside blockquote body br caption center dd details div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol option p pre section summary table
@@ -39,14 +46,34 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 SMOOTHING = 1.0
 CONTENT_SHARE = 0.75
 
-_NAME_WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
+_NAME_JOINTS = re.compile(r"(?<=[a-z])(?=[A-Z])|_")
+
+
+def _names(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The names in class, id and role of an element, in lower case with hyphens."""
+    kinds = ("class", "role") if tag in LINK_TARGETS else ("class", "id", "role")
+    return {_NAME_JOINTS.sub("-", name).lower() for k, v in attrs if v and k in kinds for name in v.split()}
+
+
+class _Part:
+    """An element that its name, or being a form, marks as not belonging to the main text."""
+
+    def __init__(self, place: tuple[int, int], outer: int, in_article: bool) -> None:
+        self.place, self.outer, self.in_article = place, outer, in_article
+        self.size, self.articles, self.mains = 0, 0, 0
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, tags, element) of each block outside the parts that are left out."""
+    """Collects (text, tags, element) of each block outside the parts that are left out.
+
+    Parts that begin at a place in ``kept`` are not left out.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, kept: frozenset[tuple[int, int]] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.kept = kept
+        self.parts = [_Part((0, 0), 0, False)]  # the first is the page outside of all others
+        self._inside = [0]  # part of each open element, -1 in elements that never count
         self.blocks: list[tuple[str, int, int]] = []
         self.parents = [-1]  # of the containers, by number
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, left out
@@ -62,7 +89,7 @@ class _Blocks(HTMLParser):
     def _close(self, tag: str) -> None:
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] == tag:
-                del self._open[i:]
+                del self._open[i:], self._inside[i:]
                 return
             if tag in SELF_ENDING and self._open[i][0] in CONTAINERS:
                 return
@@ -76,18 +103,25 @@ class _Blocks(HTMLParser):
         if tag in SELF_ENDING:
             self._close(tag)
         _, container, out = self._open[-1]
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        named = bool(names) and any(w.lower() in LEFT_OUT_NAMES for w in _NAME_WORDS.findall(names))
+        names, part = _names(tag, attrs), self._inside[-1]
+        named = tag not in ("html", "body") and bool(names & COMMENT_NAMES) or (
+            tag not in ("html", "body", "article", "main") and bool(names & LEFT_OUT_NAMES))
         page_header = tag == "header" and not any(t in ("article", "main") for t, *_ in self._open)
-        out = out or tag in LEFT_OUT or page_header or (
-            tag not in ("html", "body", "article", "main") or "comment" in names.lower()) and named
+        if page_header or tag in LEFT_OUT and tag != "form":
+            out, part = True, -1
+        elif part >= 0 and (named or tag == "form") and self.getpos() not in self.kept:
+            self.parts.append(_Part(self.getpos(), part, any(t == "article" for t, *_ in self._open)))
+            out, part = True, len(self.parts) - 1
+        elif part >= 0:
+            self.parts[part].articles += tag == "article"
+            self.parts[part].mains += tag == "main"
         if tag in CONTAINERS:
             self.parents.append(container)
             container = len(self.parents) - 1
-        if tag in CONTAINERS or out != self._open[-1][2] or tag in SELF_ENDING or tag in LEFT_OUT or tag == "header":
-            self._open.append((tag, container, out))
-        elif out:  # inner elements of a part that is left out may have its name
+        # Inner elements of a part that is left out may have its name.
+        if out or tag in CONTAINERS or tag in SELF_ENDING or tag in LEFT_OUT or tag == "header":
             self._open.append((tag, container, out))
+            self._inside.append(part)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -101,6 +135,8 @@ class _Blocks(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if self._inside[-1] >= 0:
+            self.parts[self._inside[-1]].size += len(data.strip())
         if not self._open[-1][2]:
             self._text.append(data)
 
@@ -108,6 +144,18 @@ class _Blocks(HTMLParser):
         super().close()
         self._end_block()
 
+    def wrongly_left_out(self) -> frozenset[tuple[int, int]]:
+        """Places of the parts that hold the article, or most of the text and no article stands beside them."""
+        page = self.parts[0]
+        articles, mains = page.articles, page.mains
+        for part in reversed(self.parts[1:]):  # outer parts come first
+            outer = self.parts[part.outer]
+            outer.size, outer.articles, outer.mains = (
+                outer.size + part.size, outer.articles + part.articles, outer.mains + part.mains)
+        return frozenset(p.place for p in self.parts[1:]
+                         if not articles and (p.articles or p.mains and not mains)
+                         or 2 * p.size > page.size and (p.in_article or not articles))
+
 
 def content_blocks(ratios: np.ndarray) -> np.ndarray:
     """Which blocks are content: smooth the text-to-tag ratios and split them into two clusters."""
@@ -124,11 +172,18 @@ def content_blocks(ratios: np.ndarray) -> np.ndarray:
     return smooth >= threshold
 
 
+def _parsed(html: str, kept: frozenset[tuple[int, int]] = frozenset()) -> _Blocks:
+    parser = _Blocks(kept)
+    parser.feed(html)
+    parser.close()
+    return parser
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by spaces; empty if there is none."""
-    parser = _Blocks()
-    parser.feed(html or "")
-    parser.close()
+    parser = _parsed(html or "")
+    if kept := parser.wrongly_left_out():
+        parser = _parsed(html or "", kept)
     if not parser.blocks:
         return ""
     sizes = np.array([len(text) for text, *_ in parser.blocks], dtype=float)

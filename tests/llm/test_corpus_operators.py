@@ -178,6 +178,16 @@ def test_main_text_of_pages(spark):
     assert found[4].text.startswith("just téxt")
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="content with-sidebar">', '<div class="no-sidebar">', '<section id="search-algorithms">', '<section id="related">',
+    '<div class="widget">', '<div class="sidebar"><div class="widget">', '<form id="page">'])
+@pytest.mark.parametrize("inner", ["<article>", "<div>"])
+def test_names_around_the_text_leave_it_whole(around, inner):
+    body = "A paragraph that is long enough to count as text of the page. " * 3
+    page = f'<body><nav>Menu</nav>{around}{inner}<h2 id="related-work">Related work</h2><p>{body}</p></body>'
+    assert main_text(page) == f"Related work {body}".strip()
+
+
 def test_piece_counts_match_greedy_search(spark, tmp_path):
     import base64
 
