@@ -3,8 +3,8 @@
 A streaming parser turns the page into blocks of text. Each block's ratio of
 characters to tags is smoothed with its neighbours' by a Gaussian, and the
 ratios are clustered into two groups by a threshold. The high group marks the
-content; the smallest element that holds most of it is the article, whose
-blocks are joined.
+content. The article or main element around most of it is taken, or else the
+smallest element that holds all of it, and its blocks are joined.
 """
 
 from __future__ import annotations
@@ -76,6 +76,7 @@ class _Blocks(HTMLParser):
         self._inside = [0]  # part of each open element, -1 in elements that never count
         self.blocks: list[tuple[str, int, int]] = []
         self.parents = [-1]  # of the containers, by number
+        self.kinds = [""]  # their tags
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, container, left out
         self._text: list[str] = []
         self._tags = 0
@@ -117,6 +118,7 @@ class _Blocks(HTMLParser):
             self.parts[part].mains += tag == "main"
         if tag in CONTAINERS:
             self.parents.append(container)
+            self.kinds.append(tag)
             container = len(self.parents) - 1
         # Inner elements of a part that is left out may have its name.
         if out or tag in CONTAINERS or tag in SELF_ENDING or tag in LEFT_OUT or tag == "header":
@@ -195,7 +197,12 @@ def main_text(html: str | None) -> str:
             held[element] += sizes[i]
             element = parser.parents[element]
     # Containers are numbered from the outside to the inside.
-    article = max(e for e, size in held.items() if size >= CONTENT_SHARE * sizes[content].sum())
+    total = sizes[content].sum()
+    around = [max(e for e, size in held.items() if size >= CONTENT_SHARE * total)]
+    while parser.parents[around[-1]] >= 0:
+        around.append(parser.parents[around[-1]])
+    outermost = {parser.kinds[e]: e for e in around}
+    article = outermost.get("article", outermost.get("main", max(e for e, size in held.items() if size >= total)))
     inside = {article}
     for element in range(article + 1, len(parser.parents)):
         if parser.parents[element] in inside:

@@ -188,6 +188,16 @@ def test_names_around_the_text_leave_it_whole(around, inner):
     assert main_text(page) == f"Related work {body}".strip()
 
 
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_inner_containers_lose_no_text(element):
+    long, short = "A long section with many words in it. " * 20, "A short section, but with enough words to count as content."
+    page = (f"<body><nav>Menu</nav><{element}><div><h1>Heading</h1><p>{short}</p></div><div><p>{long}</p></div>"
+            f"<section><p>{short}</p></section></{element}></body>")
+    assert main_text(page) == f"Heading {short} {long}{short}"
+    page = f"<body><article><h1>Heading</h1><div><p>{long}</p></div></article><p>Other</p></body>"
+    assert main_text(page) == f"Heading {long}".strip()
+
+
 def test_piece_counts_match_greedy_search(spark, tmp_path):
     import base64
 
