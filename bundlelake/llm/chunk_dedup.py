@@ -20,8 +20,10 @@ from bundlelake.llm.byte_spans import cut_ranges, merged
 from bundlelake.llm.repeat_filter import build_repeat_filter, maybe_repeated
 from bundlelake.llm.storage import read_table, saved
 
-CUT_BITS = 5  # one position in 32 is a possible cut
-LEAST_CHUNK = 32
+# Chunks at both ends of a passage differ between texts. They are small, so that
+# the others of a passage of 50 words nearly always reach LEAST_REMOVED.
+CUT_BITS = 4  # one position in 16 is a possible cut
+LEAST_CHUNK = 16
 LEAST_REMOVED = 100
 _BLOCK = 1 << 20
 
@@ -91,8 +93,9 @@ def remove_repeated_chunks(docs: DataFrame, least: int = LEAST_REMOVED) -> DataF
     is left. Null and empty texts stay empty. Rows repeated under one doc_id
     count as one document; a null doc_id counts as the smallest.
     """
-    found = saved(chunks(docs), "chunks")
-    found = found.where(maybe_repeated(F.col("h"), build_repeat_filter(found, "h")))
+    # Chunks are made twice, which takes less disk than writing those that don't repeat.
+    repeats = build_repeat_filter(chunks(docs), "h")
+    found = saved(chunks(docs).where(maybe_repeated(F.col("h"), repeats)), "chunks")
     first = saved(found.groupBy("h", "h2").agg(F.min(F.struct("doc_id", "start")).alias("first")), "chunk-firsts")
     place = F.struct("doc_id", "start")
     again = found.join(first, ["h", "h2"]).where(~place.eqNullSafe(F.col("first")))

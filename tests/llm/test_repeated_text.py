@@ -8,7 +8,7 @@ import random
 import pytest
 
 from bundlelake.llm.byte_spans import merged
-from bundlelake.llm.chunk_dedup import chunk_ends, remove_repeated_chunks
+from bundlelake.llm.chunk_dedup import LEAST_REMOVED, chunk_ends, remove_repeated_chunks
 from bundlelake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from bundlelake.llm.suffix_dedup import WINDOW, front_code, front_decode, merge_runs, remove_repeated_strings
 
@@ -95,7 +95,7 @@ def test_chunks_resist_shifts():
     text = "".join(rng.choices("abcdefghij é", k=5000)).encode()
 
     def pieces(data: bytes) -> list[bytes]:
-        ends = chunk_ends(data)
+        ends = chunk_ends(data, 5, 32)
         return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
     assert b"".join(pieces(text)) == text and all(len(p) >= 32 for p in pieces(text)[:-1])
@@ -104,6 +104,18 @@ def test_chunks_resist_shifts():
     assert len(moved & set(pieces(text))) > 0.9 * len(pieces(text))
 
 
+def test_chunks_of_short_passages_reach_the_least_removed():
+    rng = random.Random(12)
+    missed = 0
+    for _ in range(1000):
+        before, passage, after = (bytes(rng.choices(b"abcdefghijklm ", k=n)) for n in (300, 300, 300))
+        other = bytes(rng.choices(b"abcdefghijklm ", k=300))
+        common = set(chunk_ends(before + passage + after)) & set(chunk_ends(other + passage + other))
+        inside = [end for end in common if 300 <= end <= 600]
+        missed += not inside or max(inside) - min(inside) < LEAST_REMOVED
+    assert missed <= 5
+
+
 def test_repeated_passages_go_and_other_text_stays(spark):
     rng = random.Random(4)
     words = ["".join(rng.choices("abcdefghijklm", k=6)) for _ in range(2000)]
