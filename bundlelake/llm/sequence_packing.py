@@ -10,6 +10,7 @@ numbered within their length, and a piece takes the place planned for its rank.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -28,23 +29,36 @@ from bundlelake.llm.storage import broadcast_if_small, read_table, saved
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 0  # follows each document
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 20
+_PARTS = re.compile("[a-z]+|[^a-z \t-\r]+")
 _BATCH_BYTES = 16 << 20
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, part int, local_rank long"
 _OFFSET_BYTES = 32
 
 
 class WordIds(dict):
-    """Token ids of words without spaces, as little-endian 32-bit integers; they are computed once."""
+    """Token ids of words without spaces, as little-endian 32-bit integers; they are computed once.
+
+    ASCII words are tokenized by runs of letters and other signs, so that a new
+    word with a comma or a capital costs no more than a look-up. Words with an
+    apostrophe (contractions) or an angle bracket (special tokens) stay whole.
+    """
 
     def __init__(self, tokenizer: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer)
+        self._model = self._tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        parts = _PARTS.findall(word.lower()) if word.isascii() and "'" not in word and "<" not in word else [word]
+        if parts != [word]:
+            ids = b"".join([self[part] for part in parts])
+        elif word.isascii() and word.isalpha():
+            ids = np.array([token.id for token in self._model.tokenize(word)], "<u4").tobytes()
+        else:
+            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
@@ -123,8 +137,8 @@ def plan_packing(histogram: dict[int, int], length: int = SEQUENCE_TOKENS) -> li
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Place the tokens of all documents into sequences of at most ``length`` tokens.
 
-    ``tokenizer`` is the JSON text of a tokenizer that separates words at spaces.
-    Takes ``doc_id`` and ``text``; other columns are ignored. The tokens of a
+    ``tokenizer`` is the JSON text of a tokenizer that lower-cases, and takes white
+    space and any change between letters and other signs as the end of a word. Takes ``doc_id`` and ``text``; other columns are ignored. The tokens of a
     document are its ids followed by ``END_ID``; only documents longer than
     ``length`` are cut. Returns for each piece ``doc_id``, ``piece``, ``start``
     (tokens of the document before it), ``length``, ``ids`` (little-endian

@@ -24,7 +24,8 @@ def tokenizer() -> str:
 
 def made_up_texts() -> list[str | None]:
     rng = random.Random(6)
-    words = ["It's", "Straße", "étude", "́", "1234", "x\ty", "\n\n", "\x1c", "漢字", "😀!", "ΟΔΟΣ", " ", "a", "", "Don't'll"]
+    words = ["It's", "Straße", "étude", "́", "1234", "x\ty", "\n\n", "\x1c", "漢字", "😀!", "ΟΔΟΣ", " ", "a", "", "Don't'll",
+             "Word,next.Third", "A1b2", "x<|endoftext|>y", "\x7f--\x00a", "snake_case", "(End)\r\nNew", "\ta"]
     texts = [" ".join(rng.choices(words, k=min(int(rng.expovariate(0.03)), 300))) for _ in range(250)]
     return [None, "", " ", "same text", "same text", *texts, " ".join(rng.choices(words, k=4000))]
 
