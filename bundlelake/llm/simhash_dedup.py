@@ -144,8 +144,10 @@ def candidate_keys(fps: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.n
 def _crowded_slots(distinct: DataFrame) -> Broadcast:
     """How many blocks the fingerprints under each key are dealt into.
 
-    Keys are counted in a fixed number of slots. A slot with few keys in a task
-    isn't reported; that only lets a block grow by a few rows for each task.
+    Keys are counted in a fixed number of slots. With many fingerprints every slot
+    has many keys, so only what a slot has above the average, and above what
+    chance adds to that, counts as crowded. A slot with few keys in a task isn't
+    reported; that only lets a block grow by a few rows for each task.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +159,13 @@ def _crowded_slots(distinct: DataFrame) -> Broadcast:
         many = np.flatnonzero(slots >= _LOCAL_LEAST)
         yield pa.RecordBatch.from_arrays([pa.array(many), pa.array(slots[many])], ["slot", "n"])
 
-    rows = (distinct.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-            .where(F.col("n") > GROUP_ROWS).collect())
+    slots = saved(distinct.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")),
+                  "simhash-slots")
+    average = (slots.agg(F.sum("n")).first()[0] or 0) / (1 << _SLOT_BITS)
+    usual = average + 6 * average ** 0.5
     blocks = np.ones(1 << _SLOT_BITS, dtype=np.int32)
-    for row in rows:
-        blocks[row.slot] = -(-row.n // GROUP_ROWS)
+    for row in slots.where(F.col("n") > usual + GROUP_ROWS).collect():
+        blocks[row.slot] = -(-(row.n - usual) // GROUP_ROWS)
     return distinct.sparkSession.sparkContext.broadcast(blocks)
 
 

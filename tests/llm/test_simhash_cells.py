@@ -27,8 +27,10 @@ def test_rows_grow_in_proportion_to_the_fingerprints(spark, few_slots):
 
 def test_fingerprints_with_a_common_segment_are_dealt_into_blocks(spark, few_slots):
     rng = np.random.default_rng(4)
-    fps = np.unique(rng.integers(0, 1 << 63, 6000, dtype=np.uint64))
-    hot = np.unique(fps[:3000] >> np.uint64(22) << np.uint64(22))  # one first segment
-    assert rows_for_each(spark, np.concatenate([hot, fps[3000:]])) > 1.2 * rows_for_each(spark, fps)
-    crowded = simhash_dedup._crowded_slots(spark.createDataFrame([(int(f),) for f in hot.view(np.int64)], "fp long")).value
-    assert 1 < crowded.max() < len(hot)
+    hot = np.unique(rng.integers(0, 1 << 20, 3000, dtype=np.uint64) << np.uint64(43))  # two equal segments
+    crowded = simhash_dedup._crowded_slots(spark.createDataFrame([(int(f),) for f in hot.view(np.int64)], "fp long"))
+    assert 1 < crowded.value.max() < len(hot)
+    links = simhash_dedup.linked_fingerprints(spark.createDataFrame([(int(f),) for f in hot[:1500].view(np.int64)], "fp long"))
+    near = np.bitwise_count(hot[:1500, None] ^ hot[None, :1500]) <= 4
+    linked = {r.a for r in links.collect()} | {r.b for r in links.collect()}
+    assert linked == set(hot[:1500][near.sum(axis=1) > 1].view(np.int64).tolist())
