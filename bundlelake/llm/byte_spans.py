@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bundlelake.llm.repeat_filter import build_repeat_filter, maybe_repeated
+from bundlelake.llm.repeat_filter import build_repeat_filter, filter_bits, maybe_repeated
 from bundlelake.llm.storage import saved
 
 Ranges = tuple[np.ndarray, np.ndarray]  # starts and ends
@@ -41,7 +41,7 @@ def cut_ranges(docs: DataFrame, found: DataFrame,
                   "byte-ranges")
     # Texts that have nothing to remove needn't be shuffled.
     concerned = maybe_repeated(F.xxhash64("doc_id"), build_repeat_filter(
-        lists.select(F.xxhash64("doc_id").alias("h")), "h", least=1))
+        lists.select(F.xxhash64("doc_id").alias("h")), "h", filter_bits(lists.count()), least=1))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     some = texts.where(concerned)
     joined = some.join(lists, some["doc_id"].eqNullSafe(lists["doc_id"]), "left").select(some["doc_id"], "data", "found")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bundlelake.llm.byte_spans import cut_ranges, merged
-from bundlelake.llm.repeat_filter import build_repeat_filter, maybe_repeated
+from bundlelake.llm.repeat_filter import build_repeat_filter, filter_bits, maybe_repeated, text_bytes
 from bundlelake.llm.storage import read_table, saved
 
 # Chunks at both ends of a passage differ between texts. They are small, so that
@@ -94,7 +94,8 @@ def remove_repeated_chunks(docs: DataFrame, least: int = LEAST_REMOVED) -> DataF
     count as one document; a null doc_id counts as the smallest.
     """
     # Chunks are made twice, which takes less disk than writing those that don't repeat.
-    repeats = build_repeat_filter(chunks(docs), "h")
+    n_chunks = text_bytes(docs) // (LEAST_CHUNK + (1 << CUT_BITS))
+    repeats = build_repeat_filter(chunks(docs), "h", filter_bits(n_chunks))
     found = saved(chunks(docs).where(maybe_repeated(F.col("h"), repeats)), "chunks")
     first = saved(found.groupBy("h", "h2").agg(F.min(F.struct("doc_id", "start")).alias("first")), "chunk-firsts")
     place = F.struct("doc_id", "start")

@@ -12,7 +12,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bundlelake.llm.repeat_filter import FILTER_BITS, build_repeat_filter, maybe_repeated
+from bundlelake.llm.repeat_filter import build_repeat_filter, filter_bits, maybe_repeated
 from bundlelake.llm.storage import read_table, saved
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -32,18 +32,19 @@ def _digest(text: str) -> Column:
     return F.sha2(without_white_space(F.col(text)), 256)
 
 
-def exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+def exact_duplicates(docs: DataFrame, bits: int | None = None) -> DataFrame:
     """Group documents whose texts are equal apart from white space.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns, per row,
     ``doc_id``, ``keep_id`` (the document that stays: the longest original text,
     then the smallest doc_id), ``group_size``, ``kept`` and ``text_sha256`` of
     the text without white space. Null texts count as empty, so they form one
-    group with empty texts. A null doc_id stays only if its group has no other
+    group with empty texts. ``bits`` is the size of the Bloom filter; by default
+    it follows the number of rows. A null doc_id stays only if its group has no other
     document of that length. Rows repeated under one doc_id all count in
     ``group_size`` and share one decision. An empty table gives an empty result.
     """
-    rows, _ = _digests(docs, filter_bits)
+    rows, _ = _digests(docs, bits)
     # The groups are written so that the join reads two plain shuffles, whose
     # large partitions (a text with very many copies) Spark splits.
     groups = saved(rows.where("maybe").groupBy("text_sha256")
@@ -57,11 +58,11 @@ def exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFra
     return grouped.select(columns).unionByName(single.select(columns))
 
 
-def _digests(docs: DataFrame, filter_bits: int) -> tuple[DataFrame, Broadcast]:
+def _digests(docs: DataFrame, bits: int | None) -> tuple[DataFrame, Broadcast]:
     """Id, length and digest of each row and whether the digest is ``maybe`` repeated, with the filter that tells."""
     rows = saved(docs.select("doc_id", _length("text").alias("n"), _digest("text").alias("text_sha256"))
                  .withColumn("h", F.xxhash64("text_sha256")), "exact-digests")
-    repeats = build_repeat_filter(rows, "h", filter_bits)
+    repeats = build_repeat_filter(rows, "h", bits or filter_bits(rows.count()))
     return rows.withColumn("maybe", maybe_repeated("h", repeats)), repeats
 
 
@@ -71,14 +72,14 @@ def _first(*more: str) -> Column:
                           F.col("doc_id").alias("id"), *more))
 
 
-def drop_exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, bits: int | None = None) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns as they were.
 
     The row is chosen as in ``exact_duplicates``; of rows with the same doc_id,
     text and length, any one stays. Only rows whose digest possibly repeats are
     joined with the decisions.
     """
-    rows, repeats = _digests(docs, filter_bits)
+    rows, repeats = _digests(docs, bits)
     stay = saved(rows.where("maybe").groupBy("text_sha256", "doc_id", "n").agg(F.count(F.lit(1)).alias("rows"))
                  .groupBy("text_sha256").agg(_first("rows").alias("first"))
                  .select(F.col("text_sha256").alias("stay_sha256"), F.col("first.id").alias("stay_id"),

@@ -3,8 +3,10 @@
 The first pass counts, for each bit of the filter, how many hashes set it and
 keeps the bits set at least twice. A hash that occurs twice has all its bits
 in the filter, so the second pass can let every other row through untouched.
-The filter has a fixed number of bits whatever the data size: when it fills up,
-more rows count as possibly repeated, and results stay the same.
+The filter grows with the number of hashes, so that at most a tenth of the
+hashes that occur once pass it, up to a size that fits into each task: that is
+enough for some 390 million hashes. With more of them more rows count as possibly
+repeated, and results stay the same.
 """
 
 from __future__ import annotations
@@ -15,11 +17,21 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BITS = 1 << 27
+LEAST_BITS = 1 << 24
+MOST_BITS = 1 << 31
 _CHUNK = 32768  # bits in one bitmap of bitmap_construct_agg
 
 
-def build_repeat_filter(hashes: DataFrame, column: str, bits: int = FILTER_BITS, least: int = 2) -> Broadcast:
+def filter_bits(n_hashes: int) -> int:
+    """Bits of a filter for so many hashes: a power of two, and 5.5 bits for each hash if it can have them.
+
+    A hash that occurs once passes if others set both its bits; with that size this happens to a tenth at most.
+    """
+    wanted = max(LEAST_BITS, 11 * n_hashes // 2)
+    return min(MOST_BITS, 1 << (wanted - 1).bit_length())
+
+
+def build_repeat_filter(hashes: DataFrame, column: str, bits: int, least: int = 2) -> Broadcast:
     """First pass over the 64-bit integers in ``column``; the filter takes ``bits / 8`` bytes.
 
     ``bits`` must be a power of two and at least 32,768. Nulls are ignored. With
@@ -57,3 +69,8 @@ def maybe_repeated(hashes: Column | str, repeats: Broadcast) -> Column:
         return pd.Series(in_filter(repeats.value, h.to_numpy(dtype=np.int64)))
 
     return test(hashes)
+
+
+def text_bytes(docs: DataFrame) -> int:
+    """Size of all texts of ``docs`` in UTF-8."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

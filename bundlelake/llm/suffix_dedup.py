@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bundlelake.llm.byte_spans import Ranges, cut_ranges, merged
-from bundlelake.llm.repeat_filter import build_repeat_filter, in_filter
-from bundlelake.llm.storage import read_table, saved
+from bundlelake.llm.repeat_filter import build_repeat_filter, filter_bits, in_filter, text_bytes
+from bundlelake.llm.storage import read_table, saved, small_batches
 
 WINDOW = 100
 CORE = 32
@@ -41,9 +41,11 @@ _CORES = WINDOW - CORE + 1  # cores in a window
 _NO_ID = -(1 << 63)
 _BLOCK = 1 << 18  # windows handled at once
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_RUN = 200_000  # suffixes sorted at once
+_RUN_BYTES = 24 << 20  # suffixes sorted at once, with what Python needs to hold them
+_SUFFIX_BYTES = 250
 _PIECE = 4096  # suffixes in a row, itself a sorted run
 _MERGED_BYTES = 2 << 20  # front-coded and packed bytes that a task merges
+_ROWS = 50_000  # ranges written at once
 _COMPARED = 16  # suffixes with one core that are compared with each other
 _BOUND_SAMPLE = 1 << 17  # suffixes that the borders between the tasks are chosen from
 
@@ -151,7 +153,7 @@ def _sorted_runs(texts: DataFrame, repeats: Broadcast) -> DataFrame:
     Of equal suffixes in a task only the earliest is sent on; ``copies`` has the others' windows.
     """
 
-    def coded(suffixes: list[tuple[bytes, int, int, int]]) -> pa.RecordBatch:
+    def coded(suffixes: list[tuple[bytes, int, int, int]]) -> Iterator[pa.RecordBatch]:
         suffixes.sort()
         kept, copies = suffixes[:1], []
         for s in suffixes[1:]:
@@ -159,16 +161,16 @@ def _sorted_runs(texts: DataFrame, repeats: Broadcast) -> DataFrame:
                 kept.append(s)
             elif s[1:] != kept[-1][1:]:
                 copies.append(s[1:])
-        rows = []
+        suffixes.clear()
         for at in range(0, len(kept), _PIECE):
             piece = kept[at:at + _PIECE]
             found = b"" if at else np.array(copies, np.int64).tobytes()
-            rows.append((piece[0][0], piece[-1][0], *front_code(piece), found))
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*rows, strict=True)],
-                                          ["head", "last", *_PIECE_NAMES, "copies"])
+            row = (piece[0][0], piece[-1][0], *front_code(piece), found)
+            yield pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in row],
+                                             ["head", "last", *_PIECE_NAMES, "copies"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        suffixes = []
+        suffixes, size = [], 0
         for batch in batches:
             for doc, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 data = data.as_py()
@@ -177,11 +179,12 @@ def _sorted_runs(texts: DataFrame, repeats: Broadcast) -> DataFrame:
                     for anchor, first, last in zip(*(p[known].tolist() for p in places), strict=True):
                         suffix = data[anchor:last + WINDOW] + data[first:anchor][::-1] + bytes([anchor - first])
                         suffixes.append((suffix, doc, first, last - first + 1))
-                if len(suffixes) >= _RUN:
-                    yield coded(suffixes)
-                    suffixes = []
+                        size += len(suffix) + _SUFFIX_BYTES
+                    if size >= _RUN_BYTES:
+                        yield from coded(suffixes)
+                        size = 0
         if suffixes:
-            yield coded(suffixes)
+            yield from coded(suffixes)
 
     return texts.mapInArrow(run, f"head binary, last binary, {PIECE_FIELDS}, copies binary")
 
@@ -320,12 +323,15 @@ _RANGES = "doc_id long, start long, end long, kind int, h long, h2 long"
 
 
 def _merged_ranges(runs: DataFrame) -> DataFrame:
-    def merge(part: pa.Table) -> pa.Table:
-        runs = [front_decode(fields) for fields in zip(*(part[n].to_pylist() for n in _PIECE_NAMES), strict=True)]
-        columns = list(zip(*repeated_windows(merge_runs(runs)), strict=True)) or [()] * 6
-        kinds = [pa.int64()] * 3 + [pa.int32()] + [pa.int64()] * 2
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                        names=[field.split()[0] for field in _RANGES.split(", ")])
+    names = [field.split()[0] for field in _RANGES.split(", ")]
+    kinds = [pa.int64()] * 3 + [pa.int32()] + [pa.int64()] * 2
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = [front_decode(fields) for batch in batches
+                for fields in zip(*(batch.column(n).to_pylist() for n in _PIECE_NAMES), strict=True)]
+        windows = repeated_windows(merge_runs(runs))
+        while rows := list(islice(windows, _ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     return _dealt_runs(runs).groupBy("part").applyInArrow(merge, _RANGES)
 
@@ -362,8 +368,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     as one document; a null doc_id counts as the smallest.
     """
     texts = _texts(docs)
-    repeats = build_repeat_filter(_core_hashes(texts), "h", 1 << 28)
-    runs = saved(_sorted_runs(texts, repeats), "suffix-runs")
+    n_anchors = 2 * text_bytes(docs) // (_CORES + 1)
+    with small_batches(docs.sparkSession):
+        repeats = build_repeat_filter(_core_hashes(texts), "h", filter_bits(n_anchors))
+        runs = saved(_sorted_runs(texts, repeats), "suffix-runs")
     ranges = saved(_merged_ranges(runs), "suffix-ranges")
     columns = ["doc_id", "start", "end", "kind"]
     first = (ranges.where(F.col("kind") == WINDOW_AT_EDGE).groupBy("h", "h2")

@@ -165,3 +165,30 @@ def test_merged_ranges():
 
     starts, ends = merged(np.array([5, 0, 9, 30]), np.array([9, 3, 12, 31]), least=2)
     assert (starts.tolist(), ends.tolist()) == ([0, 5], [3, 12])
+
+
+def test_one_very_long_text_is_sorted_in_several_runs(spark, monkeypatch):
+    from bundlelake.llm import suffix_dedup
+
+    monkeypatch.setattr(suffix_dedup, "_RUN_BYTES", 100_000)
+    monkeypatch.setattr(suffix_dedup, "_BLOCK", 1 << 14)
+    rng = random.Random(9)
+    passages = ["".join(rng.choices("abcdefgh é", k=rng.randint(90, 900))) for _ in range(400)]
+    rows = [(1, "".join(rng.choices(passages, k=1200)), "", 0), (2, "".join(passages[:9]), "", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = {r.doc_id: tuple(r)[1:5] for r in remove_repeated_strings(docs).collect()}
+    assert found == brute_force(rows)
+
+
+def test_filter_grows_with_its_hashes():
+    import numpy as np
+
+    from bundlelake.llm.repeat_filter import MOST_BITS, filter_bits, in_filter
+
+    for n in (10_000_000, 30_000_000):
+        bits = filter_bits(n)
+        hashes = np.random.default_rng(n).integers(-(1 << 63), (1 << 63) - 1, n)
+        slots = np.concatenate([hashes & (bits - 1), hashes.view(np.uint64) >> np.uint64(32) & np.uint64(bits - 1)]).astype(np.int64)
+        words = np.packbits(np.bincount(slots, minlength=bits) >= 2, bitorder="little")
+        assert in_filter(words, hashes).mean() < 0.1
+    assert filter_bits(10**12) == MOST_BITS and filter_bits(0) == filter_bits(1)
