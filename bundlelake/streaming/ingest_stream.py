@@ -6,17 +6,19 @@ micro-batch of new files goes through the same rules as the batch load
 
 * files listed in an earlier run's progress list are skipped (anti-join on
   the path);
-* keys already in the staging table are duplicates;
+* keys already in the staging table are duplicates; a batch looks them up in a
+  key index instead of reading the whole table;
 * every batch writes its staged rows, rejects and processed-file record into
   ``batch_id=<n>`` folders with overwrite, so a batch replayed after a crash
   replaces its own output instead of appending again;
 * the stream checkpoint commits the source offsets only after the batch's
-  writes succeeded, so a file whose load failed is picked up again.
+  writes succeeded, so a file whose load failed is picked up again;
+* finished batches are folded into one base from time to time (``StagingStore``).
 
 Files whose body does not parse are set aside and not recorded as processed.
-Each batch keeps its first copy of a resource by (file_path, pos), and
-``staged_rows`` takes the first one over all batches. So the rows are the same
-however the files are spread over batches, and after any restart.
+Each batch keeps its first copy of a resource by (file_path, pos), and the store
+takes the first one over all batches and sets the others aside. So rows and
+rejects are the same however the files are spread over batches, and after any restart.
 """
 
 from __future__ import annotations
@@ -24,13 +26,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from bundlelake.operators import ingest as I
-from bundlelake.sinks.writers import STAGED_SCHEMA, read_if_present
+from bundlelake.sinks.writers import STAGED_SCHEMA
+from bundlelake.streaming.staging_store import StagingStore
 
-BATCH_STAGED_SCHEMA = StructType(STAGED_SCHEMA.fields + [StructField("batch_id", LongType())])
-KEY = ["resource_type", "resource_id"]
+FOLD_EVERY = 50  # batches
 
 
 def landed_file_stream(spark: SparkSession, landing_dir: str,
@@ -61,21 +62,30 @@ def landed_file_stream(spark: SparkSession, landing_dir: str,
 
 
 class BatchLoader:
-    """``foreachBatch`` function applying the load rules to each micro-batch."""
+    """``foreachBatch`` function applying the load rules to each micro-batch.
+
+    ``staged_keys`` are read once, when ``out_dir`` is first used.
+    """
 
     def __init__(self, out_dir: str, routes: DataFrame, staged_keys: DataFrame,
-                 processed_paths: DataFrame | None = None, load_ts=None):
+                 processed_paths: DataFrame | None = None, load_ts=None, fold_every: int = FOLD_EVERY):
         self.out = out_dir.rstrip("/")
+        self.store, self.fold_every = StagingStore(routes.sparkSession, self.out), fold_every
+        self.store.begin(staged_keys)
         self.routes = routes
-        self.staged_keys = staged_keys.select(*KEY)
         self.processed = (processed_paths.select("file_path").dropDuplicates()
                           if processed_paths is not None else None)
         self.load_ts = load_ts
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
+        folded = self.store.folded_batch()
+        if batch_id <= folded:  # replayed, but its rows are in the base already
+            return
+        if batch_id - folded > self.fold_every:
+            self.store.fold(before=batch_id)
         if self.processed is not None:
             files = files.join(self.processed, "file_path", "left_anti")
-        added, set_aside = I.plan_ingest(files, self.routes, self.staged_keys)
+        added, set_aside = I.plan_ingest(files, self.routes, self.store.known_keys)
         load = F.current_timestamp() if self.load_ts is None else F.lit(self.load_ts)
         (added.withColumn("load_timestamp", load.cast("timestamp"))
          .select(*[f.name for f in STAGED_SCHEMA.fields])
@@ -88,27 +98,13 @@ class BatchLoader:
          .write.mode("overwrite").parquet(f"{self.out}/processed/batch_id={batch_id}"))
 
 
-def start_ingest_stream(spark: SparkSession, landing_dir: str, out_dir: str,
-                        checkpoint_dir: str, routes: DataFrame, staged_keys: DataFrame,
-                        processed_paths: DataFrame | None = None,
-                        max_files_per_trigger: int | None = None,
-                        relative_to: str | None = None,
+def start_ingest_stream(files: DataFrame, out_dir: str, checkpoint_dir: str, routes: DataFrame,
+                        staged_keys: DataFrame, processed_paths: DataFrame | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Start the incremental load; ``available_now`` drains what has landed and stops."""
-    stream = landed_file_stream(spark, landing_dir, max_files_per_trigger, relative_to)
-    writer = (stream.writeStream
+    """Load a stream of (file_path, body) rows; ``available_now`` drains what has landed and stops."""
+    writer = (files.writeStream
               .foreachBatch(BatchLoader(out_dir, routes, staged_keys, processed_paths))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def staged_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The first copy of every resource that the stream has loaded so far, over all batches."""
-    rows = read_if_present(spark, f"{out_dir.rstrip('/')}/staged", BATCH_STAGED_SCHEMA)
-    if rows is None:
-        return spark.createDataFrame([], BATCH_STAGED_SCHEMA)
-    place = F.struct("file_path", "pos", "batch_id")
-    first = rows.groupBy(*KEY).agg(F.min(place).alias("first"))
-    return rows.join(first, KEY).where(place == F.col("first")).select(*rows.columns)
