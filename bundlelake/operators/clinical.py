@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from bundlelake.functions.fhir import (CODING_TYPE, codings, first_coding, nonempty, ref_id,
                                        ref_list, ts, utc_date, varr, vget, vstr, vvar)
-from bundlelake.operators.quality import enforce_required
 
 V = "v"
 
@@ -98,10 +97,6 @@ def curated_observations_all(observations: DataFrame) -> DataFrame:
         utc_date(F.col("load_timestamp")).alias("load_date"))
 
 
-def curated_observations(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return enforce_required(curated_observations_all(observations), OBSERVATION_REQUIRED)
-
-
 # -- diagnostic reports ------------------------------------------------------------
 
 RESULT_TYPE = "array<struct<reference:string,display:string>>"

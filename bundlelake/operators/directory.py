@@ -15,7 +15,6 @@ from pyspark.sql.window import Window
 
 from bundlelake.functions.fhir import (first_coding, json_text, joined_nonempty, ref_id,
                                        varr, vget, vstr, vvar)
-from bundlelake.operators.quality import enforce_required
 from bundlelake.sources.bundles import blank, file_entries, parse_files
 
 RAW_TABLES = {"Practitioner": "practitioners_fhir_raw",
@@ -89,7 +88,7 @@ def load_practitioner_resources(directory_files: DataFrame) -> DataFrame:
 
 
 def _practitioner_docs(directory_files: DataFrame, resource_type: str) -> DataFrame:
-    entries = _of_type(directory_entries(directory_files, ["practitioners"]), resource_type)
+    entries = _of_type(directory_entries(directory_files, ["hospitals", "practitioners"]), resource_type)
     return first_copies(entries, ["resource_id"])
 
 
@@ -147,8 +146,3 @@ def practitioner_roles_all(directory_files: DataFrame) -> DataFrame:
         vstr(r, "$.specialty[0].coding[0].code").alias("specialty_code"),
         vstr(r, "$.specialty[0].coding[0].display").alias("specialty_display"),
         vstr(r, "$.code[0].coding[0].code").alias("role_code"))
-
-
-def practitioner_roles(directory_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(roles passing the required check, set-aside roles)."""
-    return enforce_required(practitioner_roles_all(directory_files), ROLE_REQUIRED)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bundlelake.functions.fhir import first_coding, ref_id, ts, utc_date, vstr
-from bundlelake.operators.quality import enforce_required
 
 
 def flat_encounters(encounters: DataFrame) -> DataFrame:
@@ -54,11 +53,6 @@ def curated_encounter_all(encounters: DataFrame) -> DataFrame:
     return encounters.select(F.col("resource_id").alias("encounter_id"), *encounter_columns())
 
 
-def curated_encounter(encounters: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(curated encounters, set-aside rows missing encounter_id or patient_id)."""
-    return enforce_required(curated_encounter_all(encounters), ENCOUNTER_REQUIRED)
-
-
 def encounter_facts(encounters: DataFrame) -> DataFrame:
     """Narrow encounter projection used by the analytic jobs."""
     v = F.col("v")

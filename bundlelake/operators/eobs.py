@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bundlelake.functions.fhir import (as_list, first_coding, json_text, parse, ref_id, ts, varr,
                                        vget, vstr, vvar)
-from bundlelake.operators.quality import enforce_required
 from bundlelake.sources.bundles import file_entries, parse_files
 
 EOB_REQUIRED = ["eob_id", "patient_id"]
@@ -37,11 +36,6 @@ def curated_eobs_all(eobs: DataFrame, load_ts=None) -> DataFrame:
         load.alias("load_timestamp"))
 
 
-def curated_eobs(eobs: DataFrame, load_ts=None) -> tuple[DataFrame, DataFrame]:
-    """(warehouse EOB rows, rows set aside for a missing id or patient)."""
-    return enforce_required(curated_eobs_all(eobs, load_ts), EOB_REQUIRED)
-
-
 ADJUDICATION = "struct<code:string,display:string,value:double,currency:string>"
 
 

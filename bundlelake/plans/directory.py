@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bundlelake.operators import directory as D
-from bundlelake.sinks.writers import stored
+from bundlelake.sinks.writers import stored, stored_complete
 from bundlelake.sources.tables import Tables
 
 
@@ -48,5 +48,5 @@ def practitioner_telecoms(spark: SparkSession, folder: str) -> DataFrame:
 
 def practitioner_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Write the curated practitioner roles; those without a role or practitioner id are set aside."""
-    roles, incomplete = D.practitioner_roles(Tables(spark, folder).directory_files())
-    return stored(roles, "practitioner_roles", set_aside=incomplete)
+    roles = D.practitioner_roles_all(Tables(spark, folder).directory_files())
+    return stored_complete(roles, D.ROLE_REQUIRED, "practitioner_roles")

@@ -13,9 +13,9 @@ from bundlelake.operators import claims as CL
 from bundlelake.operators import clinical as C
 from bundlelake.operators import eobs as E
 from bundlelake.operators import patients as PT
-from bundlelake.operators.encounters import curated_encounter as _curated_encounter
+from bundlelake.operators.encounters import ENCOUNTER_REQUIRED, curated_encounter_all
 from bundlelake.operators.encounters import flat_encounters as _flat_encounters
-from bundlelake.sinks.writers import stored
+from bundlelake.sinks.writers import stored, stored_complete
 from bundlelake.sources.tables import Tables
 
 
@@ -74,8 +74,7 @@ def flat_encounters(spark: SparkSession, folder: str) -> DataFrame:
 
 def curated_encounter(spark: SparkSession, folder: str) -> DataFrame:
     """Write the warehouse encounters by start date; those without encounter or patient id are set aside."""
-    rows, incomplete = _curated_encounter(_of(spark, folder, "Encounter"))
-    return stored(rows, "encounter", "start_date", incomplete)
+    return stored_complete(curated_encounter_all(_of(spark, folder, "Encounter")), ENCOUNTER_REQUIRED, "encounter", "start_date")
 
 
 def flat_conditions(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +94,8 @@ def flat_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def curated_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Write the warehouse observations by load date; those without observation or patient id are set aside."""
-    rows, incomplete = C.curated_observations(_of(spark, folder, "Observation"))
-    return stored(rows, "observations", "load_date", incomplete)
+    rows = C.curated_observations_all(_of(spark, folder, "Observation"))
+    return stored_complete(rows, C.OBSERVATION_REQUIRED, "observations", "load_date")
 
 
 def diagnostic_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,8 +229,7 @@ def curated_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 def curated_eobs(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     """Write the warehouse explanations of benefit; those without id or patient are set aside."""
-    rows, incomplete = E.curated_eobs(_of(spark, folder, "ExplanationOfBenefit"), load_ts)
-    return stored(rows, "eobs", set_aside=incomplete)
+    return stored_complete(E.curated_eobs_all(_of(spark, folder, "ExplanationOfBenefit"), load_ts), E.EOB_REQUIRED, "eobs")
 
 
 def flat_eobs(spark: SparkSession, folder: str) -> DataFrame:

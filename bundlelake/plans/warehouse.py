@@ -24,10 +24,9 @@ from bundlelake.operators import ingest as I
 from bundlelake.operators import patients as PT
 from bundlelake.operators.encounters import (ENCOUNTER_REQUIRED, curated_encounter_all,
                                              encounter_facts, flat_encounters)
-from bundlelake.operators.quality import enforce_required
 from bundlelake.session import run_dir
-from bundlelake.sinks.writers import (STAGED_SCHEMA, run_concurrently, write_curated,
-                                     write_staged, write_table)
+from bundlelake.sinks.writers import (STAGED_SCHEMA, load_curated, run_concurrently, write_staged,
+                                     write_table)
 from bundlelake.sources.tables import Tables, staged_of
 
 
@@ -159,12 +158,9 @@ def _load_curated(spark: SparkSession, folder: str, out: str | None, load_ts) ->
 
     def task(name, rows, required, partition, cluster):
         def run():
-            loaded, incomplete = enforce_required(rows, required)
             path, bad_path = f"{out}/{name}", f"{out}/rejects/{name}"
-            return [(name, "curated", path, write_curated(loaded, path, partition, cluster)),
-                    (name, "rejected", bad_path,
-                     write_table(incomplete.withColumn("table_name", F.lit(name)), bad_path,
-                                 mode="append"))]
+            _, n_loaded, n_bad = load_curated(rows, required, name, path, bad_path, partition, cluster)
+            return [(name, "curated", path, n_loaded), (name, "rejected", bad_path, n_bad)]
         return run
 
     tables = Tables(spark, folder).split_by_type()

@@ -20,7 +20,12 @@ from pyspark.sql.types import (IntegerType, StringType, StructField, StructType,
                                TimestampType)
 
 from bundlelake.operators.ingest import counts_by_type, reason_counts
-from bundlelake.session import run_dir
+from bundlelake.operators.quality import enforce_required
+from bundlelake.session import run_dir, saved
+
+# Days whose folders one task writes, and the rows up to which a day counts as small.
+DAYS_IN_TASK = 150
+ROWS_OF_SMALL_DAY = 1000
 
 STAGED_SCHEMA = StructType([
     StructField("file_path", StringType()),
@@ -97,21 +102,34 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     return int(obs.get["n_rows"])
 
 
+def _clustered(df: DataFrame, partition_by: str | None, keys: list[str]) -> DataFrame:
+    """Deal rows to the tasks that write them.
+
+    Rebalancing sizes tasks by bytes: a hot day is split across writers, small
+    days share one. Where most days have few rows, creating their folders is the
+    work, so tasks are sized by the number of days instead.
+    """
+    if partition_by:
+        size = df.agg(F.count_distinct(partition_by).alias("days"), F.count(F.lit(1)).alias("rows")).first()
+        if size.days > DAYS_IN_TASK and size.rows < size.days * ROWS_OF_SMALL_DAY:
+            return df.repartition(-(-size.days // DAYS_IN_TASK), partition_by)
+    return df.hint("rebalance", keys[0])
+
+
 def write_curated(df: DataFrame, path: str, partition_by: str | None = None,
                   cluster_by: list[str] | None = None, mode: str = "append") -> int:
     """Append a curated table, partitioned by a date column and clustered.
 
     Clustering sorts rows within each output file so min/max statistics let
-    later scans skip row groups on the cluster keys.  Returns the number of
-    rows written, counted by the write itself (no second scan of a table with
+    later scans skip row groups on the cluster keys. The rows should be written
+    already, as the dates are counted first.  Returns the number of rows
+    written, counted by the write itself (no second scan of a table with
     thousands of date folders).
     """
     out = df
     keys = ([partition_by] if partition_by else []) + list(cluster_by or [])
     if keys:
-        # Rebalancing lets adaptive execution size the writer tasks by data: a
-        # hot day is split across writers, small days share one.
-        out = out.hint("rebalance", keys[0]).sortWithinPartitions(*keys)
+        out = _clustered(out, partition_by, keys).sortWithinPartitions(*keys)
     out, obs = counted(out)
     writer = out.write.mode(mode)
     if partition_by:
@@ -122,15 +140,38 @@ def write_curated(df: DataFrame, path: str, partition_by: str | None = None,
 
 def stored(df: DataFrame, name: str, partition_by: str | None = None,
            set_aside: DataFrame | None = None) -> DataFrame:
-    """Write ``df`` as table ``name`` of a fresh run folder and return the written rows.
+    """Write ``df`` as table ``name`` of a fresh run folder and return its rows.
 
-    Rows that a load sets aside go to ``set_aside`` beside the table.
+    A partitioned table is written from one flat copy, which is also what is
+    returned: reading thousands of folders back would take longer than writing
+    them. Rows that a load sets aside go to ``set_aside`` beside the table.
     """
     out = run_dir(df.sparkSession, name)
-    write_curated(df, f"{out}/{name}", partition_by)
+    rows = saved(df, f"{name}-rows")
+    if partition_by:
+        write_curated(rows, f"{out}/{name}", partition_by)
     if set_aside is not None:
         write_table(set_aside, f"{out}/set_aside")
-    return df.sparkSession.read.schema(df.schema).parquet(f"{out}/{name}").select(*df.columns)
+    return rows
+
+
+def load_curated(rows: DataFrame, required: list[str], name: str, path: str, set_aside_path: str,
+                 partition_by: str | None = None, cluster_by: list[str] | None = None) -> tuple[DataFrame, int, int]:
+    """Load the rows of table ``name`` that have all ``required`` columns and set the others aside.
+
+    The source is read and parsed once, into a flat copy that both tables are
+    written from. Returns the loaded rows and how many were loaded and set aside.
+    """
+    loaded, incomplete = enforce_required(saved(rows, "curated-rows"), required)
+    n_loaded = write_curated(loaded, path, partition_by, cluster_by)
+    n_set_aside = write_table(incomplete.withColumn("table_name", F.lit(name)), set_aside_path, mode="append")
+    return loaded, n_loaded, n_set_aside
+
+
+def stored_complete(rows: DataFrame, required: list[str], name: str, partition_by: str | None = None) -> DataFrame:
+    """Load ``rows`` as table ``name`` of a fresh run folder and return those that were loaded."""
+    out = run_dir(rows.sparkSession, name)
+    return load_curated(rows, required, name, f"{out}/{name}", f"{out}/set_aside", partition_by)[0]
 
 
 def run_concurrently(tasks: list[Callable[[], list]], parallel: int = 4) -> list:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bundlelake.plans import resources, warehouse
-from bundlelake.sinks.writers import run_concurrently, write_curated
+from bundlelake.sinks.writers import load_curated, run_concurrently, write_curated
 
 
 @pytest.mark.parametrize("job", [warehouse.curate_warehouse,
@@ -48,3 +48,29 @@ def test_count_ignores_the_range_sampling_job(spark, tmp_path):
 
 def test_concurrent_tasks_keep_their_order():
     assert run_concurrently([lambda i=i: i for i in range(7)], parallel=3) == list(range(7))
+
+
+def test_many_small_days_are_written_by_several_tasks(spark, tmp_path):
+    days = spark.range(6000).withColumn("day", (F.col("id") % 600).cast("string"))
+    days.write.parquet(str(tmp_path / "rows"))
+    assert write_curated(spark.read.parquet(str(tmp_path / "rows")), str(tmp_path / "t"), "day", ["id"]) == 6000
+    files = glob.glob(str(tmp_path / "t" / "**" / "*.parquet"), recursive=True)
+    assert len(files) == 600  # one file for each day, from four tasks
+    assert len({os.path.basename(f).split("-")[1] for f in files}) == 4
+
+
+def test_rows_are_parsed_once_and_set_aside_with_what_they_miss(spark, tmp_path):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def parse(text):
+        parsed.add(1)
+        return text or None
+
+    rows = spark.createDataFrame([("a", "1"), ("", "2"), ("c", ""), ("d", "4")], "key string, text string")
+    rows = rows.select("key", parse("text").alias("value"))
+    loaded, n_loaded, n_set_aside = load_curated(rows, ["key", "value"], "made_up", str(tmp_path / "t"), str(tmp_path / "bad"))
+    assert (n_loaded, n_set_aside, parsed.value) == (2, 2, 4)
+    assert {r.key for r in loaded.collect()} == {r.key for r in spark.read.parquet(str(tmp_path / "t")).collect()} == {"a", "d"}
+    assert {(r.key, r.detail, r.table_name) for r in spark.read.parquet(str(tmp_path / "bad")).collect()} == {
+        ("", "key", "made_up"), ("c", "value", "made_up")}
