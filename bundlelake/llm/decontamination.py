@@ -121,11 +121,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item, all columns as they were."""
-    found = saved(contaminated(docs, benchmark).select(F.col("doc_id").alias("dropped_id")).distinct(),
+    """``docs`` without those that hold a benchmark item, all columns as they were.
+
+    Rows are judged by their text, so those without a doc_id, or with one that
+    other texts have too, are checked like any other.
+    """
+    digest = F.xxhash64("text")
+    texts = docs.select(digest.alias("doc_id"), "text")
+    found = saved(contaminated(texts, benchmark).select(F.col("doc_id").alias("dropped_text")).distinct(),
                   "benchmark-documents")
     found = broadcast_if_small(found, _WINDOW_BYTES)
-    return docs.join(found, docs["doc_id"] == found["dropped_id"], "left_anti")
+    return docs.join(found, digest == found["dropped_text"], "left_anti")
 
 
 def benchmark_leaks(spark, folder: str) -> DataFrame:

@@ -96,15 +96,13 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     """Fit the model on ``text`` and non-null ``lang`` of ``labelled``.
 
     About ``per_language`` texts of each language are used, chosen by a hash of
-    ``doc_id``; each language is clustered in a task of its own.
+    ``doc_id``; each language is clustered in a task of its own. If no labelled
+    text has a letter, the model has no language and rejects every text.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not sizes:
-        return LanguageModel(np.empty(0, object), np.empty((0, 1 << FEATURES_BITS), np.float32),
-                             np.ones(1 << FEATURES_BITS, np.float32), np.zeros(FEATURES_BITS + 1))
     shares = F.create_map([F.lit(x) for x in chain.from_iterable(
-        (lang, min(1.0, per_language / n)) for lang, n in sizes.items())])
+        (lang, min(1.0, per_language / n)) for lang, n in {"": 1, **sizes}.items())])
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
 
     @F.pandas_udf("binary")
@@ -113,6 +111,9 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
 
     sample = saved(known.where(draw < shares[F.col("lang")]).select("lang", packed("text").alias("counts"))
                    .where("counts IS NOT NULL"), "language-sample")
+    if sample.isEmpty():
+        return LanguageModel(np.empty(0, object), np.empty((0, 1 << FEATURES_BITS), np.float32),
+                             np.ones(1 << FEATURES_BITS, np.float32), np.zeros(FEATURES_BITS + 1))
 
     def counts_of(rows: pd.DataFrame) -> np.ndarray:
         return np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(len(rows), -1)

@@ -291,9 +291,31 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, most: int = MAX
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the document of the smallest doc_id of each group, all columns as they were."""
-    dropped = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one document of each group, all columns as they were.
+
+    The document with the smallest doc_id stays; one without a doc_id only if no
+    other is in the group. Rows are matched by doc_id and text, so a doc_id that
+    stands for several texts loses only those that are copies. Of rows equal in
+    both any one stays.
+    """
+    digest = F.xxhash64("text")
+    groups = near_duplicates(docs.select(digest.alias("doc_id"), "text")).select(F.col("doc_id").alias("h"), "component_id")
+    rows = docs.groupBy("doc_id", digest.alias("h")).agg(F.count(F.lit(1)).alias("n"))
+    grouped = saved(rows.join(groups.distinct(), "h"), "simhash-rows")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "h")
+    first = grouped.groupBy("component_id").agg(F.min(place).alias("first"))
+    others = grouped.join(first, "component_id").where(place != F.col("first"))
+
+    def without(those: DataFrame, how: str) -> DataFrame:
+        those = those.select(F.col("doc_id").alias("its_id"), F.col("h").alias("its_text"))
+        return docs.join(those, docs["doc_id"].eqNullSafe(those["its_id"]) & (digest == those["its_text"]), how)
+
+    repeated = grouped.where("n > 1")
+    if repeated.isEmpty():
+        return without(others, "left_anti")
+    stay = repeated.join(first, "component_id").where(place == F.col("first"))
+    once = without(stay, "inner").dropDuplicates(["its_id", "its_text"]).select(docs.columns)
+    return without(others.select("doc_id", "h").unionByName(stay.select("doc_id", "h")), "left_anti").unionByName(once)
 
 
 def near_duplicate_components(spark, folder: str) -> DataFrame:
