@@ -17,11 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from bundlelake.functions.fhir import (first_coding, hours_between, ref_id, ts, utc_date, varr,
                                        vget, vstr)
 from bundlelake.operators.joins import bounded_broadcast
 from bundlelake.operators.sequence import next_at_or_after, previous_in_order
+from bundlelake.session import saved
 
 ENTERED_IN_ERROR = "entered-in-error"
 READMIT_HOURS = 720
@@ -450,3 +452,66 @@ def words_before_readmission(words: DataFrame) -> DataFrame:
             .withColumn("share_readmitted", F.try_divide("n_readmitted", F.lit(totals.again)))
             .withColumn("share_other", F.try_divide("n_other", F.lit(totals.other)))
             .withColumn("lift", F.try_divide("share_readmitted", "share_other")))
+
+
+# -- occupancy and conditions that go together ---------------------------------
+
+def inpatient_census(encounters: DataFrame, inpatient_codes: DataFrame) -> DataFrame:
+    """Inpatients present at the end of each day, admissions and discharges, per organization.
+
+    A stay without an end lasts until the last day on which any stay starts or
+    ends. Movements are counted by day first, so a large hospital brings one row
+    a day to the running sum. Days on which nothing moves are filled in while
+    someone is present.
+    """
+    stays = (inpatient_stays(encounters, inpatient_codes)
+             .where(F.col("end_at").isNull() | (F.col("end_at") >= F.col("start_at"))))
+    moves = stays.select("organization_id", F.explode(F.array(
+        F.struct(utc_date("start_at").alias("day"), F.lit(1).alias("admitted"), F.lit(0).alias("discharged")),
+        F.struct(utc_date("end_at").alias("day"), F.lit(0).alias("admitted"), F.lit(1).alias("discharged"))))
+        .alias("m")).select("organization_id", "m.*").where(F.col("day").isNotNull())
+    days = moves.groupBy("organization_id", "day").agg(F.sum("admitted").alias("admitted"),
+                                                       F.sum("discharged").alias("discharged"))
+    last_day = days.agg(F.max("day")).first()[0]
+    order = Window.partitionBy("organization_id").orderBy("day")
+    present = (days.withColumn("n_present", F.sum(F.col("admitted") - F.col("discharged")).over(order))
+               .withColumn("until", F.coalesce(F.date_sub(F.lead("day").over(order), 1),
+                                               F.lit(last_day).cast("date")))
+               .withColumn("on", F.explode(F.when(F.col("n_present") > 0, F.sequence("day", "until"))
+                                           .otherwise(F.array("day")))))
+    moved = F.col("on") == F.col("day")
+    return present.select("organization_id", F.col("on").alias("day"), "n_present",
+                          F.when(moved, F.col("admitted")).otherwise(0).alias("n_admitted"),
+                          F.when(moved, F.col("discharged")).otherwise(0).alias("n_discharged"))
+
+
+def condition_pairs(conditions: DataFrame, patient_ids: DataFrame) -> DataFrame:
+    """Pairs of condition codes that patients have together, and which usually comes first.
+
+    ``lift`` compares the patients with both to what chance would give. A
+    patient's conditions are reduced to one row per code before they are
+    paired, so repeats cost nothing.
+    """
+    v = F.col("v")
+    people = patient_ids.select("patient_id").distinct()
+    first = (conditions.select(
+        ref_id(vstr(v, "$.subject.reference")).alias("patient_id"),
+        ts(F.coalesce(vstr(v, "$.onsetDateTime"), vstr(v, "$.recordedDate"))).alias("at"),
+        F.explode(varr(v, "$.code.coding")).alias("c"))
+        .select("patient_id", "at", vstr("c", "$.code").alias("code")).where(F.col("code") != "")
+        .groupBy("patient_id", "code").agg(F.min("at").alias("at"))
+        .join(people, "patient_id", "left_semi"))
+    first = saved(first, "condition-codes")
+
+    def having(side):
+        return first.groupBy(F.col("code").alias(f"code_{side}")).agg(F.count(F.lit(1)).alias(f"n_{side}"))
+
+    a = first.select("patient_id", F.col("code").alias("code_a"), F.col("at").alias("at_a"))
+    b = first.select("patient_id", F.col("code").alias("code_b"), F.col("at").alias("at_b"))
+    both = (a.join(b, "patient_id").where(F.col("code_a") < F.col("code_b")).groupBy("code_a", "code_b")
+            .agg(F.count(F.lit(1)).alias("n_both"), F.count_if(F.col("at_a") < F.col("at_b")).alias("n_a_first"),
+                 F.count_if(F.col("at_b") < F.col("at_a")).alias("n_b_first")))
+    n_people = people.count()
+    lift = F.col("n_both") * F.lit(float(n_people)) / (F.col("n_a").cast("double") * F.col("n_b"))
+    return (both.join(having("a"), "code_a").join(having("b"), "code_b")
+            .select("code_a", "code_b", "n_a", "n_b", "n_both", lift.alias("lift"), "n_a_first", "n_b_first"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bundlelake.functions.fhir import full_date, ref_id, ts, utc_date, varr, vget, vstr
 from bundlelake.operators.patients import ethnicity, marital_status, race
+from bundlelake.operators.sequence import numbered
 
 
 def _adjudicated(v: Column, code: str) -> Column:
@@ -45,6 +46,29 @@ def claim_settlement(claims: DataFrame, benefits: DataFrame) -> DataFrame:
                     F.when(F.col("claim.billed") != 0, F.col("paid") / F.col("claim.billed")).alias("paid_share")))
 
 
+def patient_ledger(claims: DataFrame, benefits: DataFrame) -> DataFrame:
+    """Each patient's charges and insurance payments in order, with the balance owed after each.
+
+    Payments count as negative amounts. Lines without a time come last; a
+    missing amount leaves the balance as it is.
+    """
+    v = F.col("v")
+
+    def lines(rows, line_type, money, sign):
+        period = [vstr(v, f"$.billablePeriod.{end}") for end in ("start", "end")]
+        return rows.select(
+            ref_id(vstr(v, "$.patient.reference")).alias("patient_id"), F.lit(line_type).alias("line_type"),
+            F.col("resource_id").alias("source_id"), ts(vstr(v, "$.created")).alias("posted_at"),
+            (vget(v, f"{money}.value", "decimal(18,2)") * F.lit(sign)).cast("decimal(18,2)").alias("amount"),
+            F.concat(vstr(v, f"{money}.value"), F.lit(" "), vstr(v, f"{money}.currency")).alias("amount_text"),
+            F.concat(period[0], F.lit("-"), period[1]).alias("period_text")).where(F.col("patient_id").isNotNull())
+
+    both = lines(claims, "charge", "$.total", 1).unionByName(lines(benefits, "payment", "$.payment.amount", -1))
+    return numbered(both, "patient_id", "posted_at", "line_type", "source_id", "line_no", "amount", "balance").select(
+        "patient_id", "line_no", "line_type", "source_id", "posted_at", "amount",
+        F.col("balance").cast("decimal(38,2)").alias("balance"), "amount_text", "period_text")
+
+
 def completed_years(born: Column, day: Column) -> Column:
     """Full years from ``born`` to ``day``; who was born on 29 February turns older on 1 March in other years."""
     def in_year(d):

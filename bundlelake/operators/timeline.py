@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from bundlelake.functions.fhir import first_coding, ref_id, ts, utc_date, vstr
+from bundlelake.functions.fhir import first_coding, ref_id, ts, vstr
+from bundlelake.operators.sequence import numbered
 
 # Where each resource type keeps the time of its event.
 EVENT_TIMES = {
@@ -52,25 +52,7 @@ def patient_events(staged: DataFrame) -> DataFrame:
 
 
 def patient_timeline(events: DataFrame) -> DataFrame:
-    """Number each patient's events from 1 by time, undated ones last, then by type and id.
-
-    A long history is numbered in parts: rows by day (undated ones by type and
-    the start of their id) get their place within the part, and a running sum
-    over the parts' sizes gives the places before it.
-    """
-    undated = F.col("event_at").isNull()
-    parts = (events.withColumn("_day", F.coalesce(utc_date("event_at"), F.lit("9999-12-31").cast("date")))
-             .withColumn("_undated", undated)
-             .withColumn("_type", F.when(undated, F.col("resource_type")).otherwise(F.lit("")))
-             .withColumn("_start", F.when(undated, F.substring("resource_id", 1, 2)).otherwise(F.lit(""))))
-    part = ["_undated", "_day", "_type", "_start"]
-    earlier = (Window.partitionBy("patient_id").orderBy(*part)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    before = (parts.groupBy("patient_id", *part).agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("_before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n"))
-    within = (Window.partitionBy("patient_id", *part)
-              .orderBy(F.col("event_at").asc_nulls_last(), "resource_type", "resource_id"))
-    return (parts.withColumn("_place", F.row_number().over(within))
-            .join(before, ["patient_id", *part])
-            .select("patient_id", (F.col("_before") + F.col("_place")).cast("bigint").alias("event_no"),
-                    "event_at", "resource_type", "resource_id", "encounter_id", "code", "display", "status"))
+    """Number each patient's events from 1 by time, undated ones last, then by type and id."""
+    return numbered(events, "patient_id", "event_at", "resource_type", "resource_id", "event_no").select(
+        "patient_id", "event_no", "event_at", "resource_type", "resource_id", "encounter_id", "code",
+        "display", "status")

@@ -152,3 +152,21 @@ def cost_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
 def field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that each staged resource type holds, how often and in which shape."""
     return profile.field_profile(Tables(spark, folder).staged())
+
+
+def patient_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Account statement of each patient: charges and payments in order, with the balance owed."""
+    t = Tables(spark, folder)
+    return costs.patient_ledger(t.staged_of("Claim"), t.staged_of("ExplanationOfBenefit"))
+
+
+def inpatient_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Inpatients present at the end of each day per organization, with the day's movements."""
+    t = Tables(spark, folder)
+    return A.inpatient_census(_encounters(t), t.value_set("inpatient_classes"))
+
+
+def condition_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditions that patients have together, compared with chance, and which comes first."""
+    t = Tables(spark, folder)
+    return A.condition_pairs(t.staged_of("Condition"), _patient_ids(t))

@@ -24,8 +24,9 @@ from bundlelake.operators import ingest as I
 from bundlelake.operators import patients as PT
 from bundlelake.operators.encounters import (ENCOUNTER_REQUIRED, curated_encounter_all,
                                              encounter_facts, flat_encounters)
+from bundlelake.operators.release import deidentified
 from bundlelake.session import run_dir
-from bundlelake.sinks.writers import (STAGED_SCHEMA, load_curated, run_concurrently, write_staged,
+from bundlelake.sinks.writers import (STAGED_SCHEMA, load_curated, run_concurrently, stored, write_staged,
                                      write_table)
 from bundlelake.sources.tables import Tables, staged_of
 
@@ -302,3 +303,12 @@ def human_readable_values(spark: SparkSession, folder: str) -> DataFrame:
             .where(~F.col("field").isin("resourceType", "id"))
             .select("resource_type", "resource_id", "field",
                     human_readable(F.col("value")).alias("text")))
+
+
+def deidentified_release(spark: SparkSession, folder: str, secret: str = "research") -> DataFrame:
+    """The whole staging table without identities, written as a table of its own.
+
+    Who knows ``secret`` can tell which key belongs to a known id, so a real
+    release needs one that stays private.
+    """
+    return stored(deidentified(Tables(spark, folder).staged(), secret), "deidentified_release")
