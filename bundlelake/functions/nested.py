@@ -2,14 +2,15 @@
 readable text for coded or nested FHIR values.
 
 The first two are generated Spark expressions: one walks a DataFrame schema,
-the other the object paths found in the data (a distributed distinct over
-paths, never over rows). Readable text may lie at any depth, which column
-expressions can't follow, so it is found in a pandas UDF.
+the other the object paths found in the data. Paths and readable text may lie
+at any depth, which column expressions can't follow, so Python finds them in
+batches of rows.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -58,25 +59,28 @@ def _as_object(v: Column) -> Column:
     return vget(v, "$", "map<string,variant>")
 
 
+def leaf_paths(value, path: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
+    """Key paths of the values of a parsed JSON object that aren't objects."""
+    if isinstance(value, dict):
+        for key, x in value.items():
+            yield from leaf_paths(x, (*path, key))
+    elif path:
+        yield path
+
+
 def object_paths(df: DataFrame, v: str = "v") -> list[tuple[str, ...]]:
     """Distinct key paths of leaf values (non-objects) under ``v``, sorted.
 
-    Each level explodes the objects of the previous one until none is left;
-    only the distinct paths (schema-sized) reach the driver.
+    All depths are found in one pass. Each batch of rows gives each of its
+    paths once, and only the distinct paths (schema-sized) reach the driver.
     """
-    level = df.select(F.array().cast("array<string>").alias("path"), F.col(v).alias("x"))
-    found: set[tuple[str, ...]] = set()
-    while True:
-        obj = _as_object(F.col("x"))
-        expanded = (level.where(obj.isNotNull())
-                    .select("path", F.explode(obj).alias("k", "x"))
-                    .select(F.concat("path", F.array("k")).alias("path"), "x"))
-        deeper = _as_object(F.col("x")).isNotNull()
-        paths = expanded.groupBy("path").agg(F.bool_or(~deeper).alias("leaf"), F.bool_or(deeper).alias("deeper")).collect()
-        found |= {tuple(r.path) for r in paths if r.leaf}
-        if not any(r.deeper for r in paths):
-            return sorted(found)
-        level = expanded.where(deeper)
+    def batch_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = {path for text in batch["text"].dropna() for path in leaf_paths(json.loads(text))}
+            yield pd.DataFrame({"path": [list(path) for path in found]}, dtype=object)
+
+    paths = df.select(F.to_json(v).alias("text")).mapInPandas(batch_paths, "path array<string>").distinct()
+    return sorted(tuple(r.path) for r in paths.collect())
 
 
 def _json_path(parts: tuple[str, ...]) -> str:

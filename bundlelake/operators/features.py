@@ -83,9 +83,9 @@ def discharge_features(stays: DataFrame, encounters: DataFrame, inpatient: DataF
         _last_values(stays, readings),
     ]
     gender = F.regexp_replace(F.lower(vstr(v, "$.gender")), r"(?U)^\s+|\s+$", "")
-    people = patients.groupBy(F.col("resource_id").alias("patient_id")).agg(F.min_by(
-        F.struct(F.nullif(gender, F.lit("")).alias("gender"), full_date(vstr(v, "$.birthDate")).alias("born")),
-        "id").alias("p"))
+    people = patients.groupBy(F.col("resource_id").alias("patient_id")).agg(F.min(
+        F.struct(F.nullif(gender, F.lit("")).alias("gender"), full_date(vstr(v, "$.birthDate")).alias("born")))
+        .alias("p"))
     found = stays.join(people, "patient_id", "left")
     for part in parts:
         found = found.join(part, "encounter_id", "left")

@@ -153,9 +153,9 @@ def _curated_specs(t: Tables, load_ts=None) -> list[tuple]:
     return [(name, rows.withColumn("load_timestamp", load), *rest) for name, rows, *rest in specs]
 
 
-def _load_curated(spark: SparkSession, folder: str, out: str | None, load_ts) -> list[tuple]:
+def write_warehouse(t: Tables, out: str | None = None, load_ts=None) -> list[tuple]:
     """Write each curated table and its set-aside rows; (table, kind, path, n_rows) of each."""
-    out = out or run_dir(spark, "warehouse")
+    out = out or run_dir(t.spark, "warehouse")
 
     def task(name, rows, required, partition, cluster):
         def run():
@@ -164,15 +164,14 @@ def _load_curated(spark: SparkSession, folder: str, out: str | None, load_ts) ->
             return [(name, "curated", path, n_loaded), (name, "rejected", bad_path, n_bad)]
         return run
 
-    tables = Tables(spark, folder).split_by_type()
-    written = run_concurrently([task(*spec) for spec in _curated_specs(tables, load_ts)])
+    written = run_concurrently([task(*spec) for spec in _curated_specs(t.split_by_type(), load_ts)])
     return [row for rows in written for row in rows]
 
 
 def curate_warehouse(spark: SparkSession, folder: str, out: str | None = None,
                      load_ts=None) -> DataFrame:
     """Build every curated table: declared columns, required checks, partitioned appends."""
-    return _summary(spark, _load_curated(spark, folder, out, load_ts))
+    return _summary(spark, write_warehouse(Tables(spark, folder), out, load_ts))
 
 
 def curated_load_report(spark: SparkSession, folder: str, out: str | None = None,
@@ -181,7 +180,7 @@ def curated_load_report(spark: SparkSession, folder: str, out: str | None = None
     def rows(kind):
         return F.sum(F.when(F.col("kind") == kind, F.col("n_rows")).otherwise(0))
 
-    return (_summary(spark, _load_curated(spark, folder, out, load_ts)).groupBy("table_name")
+    return (_summary(spark, write_warehouse(Tables(spark, folder), out, load_ts)).groupBy("table_name")
             .agg(F.sum("n_rows").alias("n_read"), rows("curated").alias("n_loaded"),
                  rows("rejected").alias("n_set_aside")))
 
@@ -232,15 +231,19 @@ def star_tables(t: Tables) -> dict[str, DataFrame]:
     }
 
 
-def star_schema_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the encounter fact and its four dimensions; summary of row counts."""
-    out = out or run_dir(spark, "star")
+def write_star(t: Tables, out: str | None = None) -> list[tuple]:
+    """Write the encounter fact and its four dimensions; (table, kind, path, n_rows) of each."""
+    out = out or run_dir(t.spark, "star")
 
     def task(name, df):
         return lambda: (name, "star", f"{out}/{name}", write_table(df, f"{out}/{name}"))
 
-    written = run_concurrently([task(n, df) for n, df in star_tables(Tables(spark, folder)).items()])
-    return _summary(spark, written)
+    return run_concurrently([task(n, df) for n, df in star_tables(t).items()])
+
+
+def star_schema_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the encounter star; summary of row counts."""
+    return _summary(spark, write_star(Tables(spark, folder), out))
 
 
 # -- schema text and whole-document utilities -------------------------------------------
