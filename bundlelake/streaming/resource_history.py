@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from bundlelake.functions.fhir import json_text, parse
 from bundlelake.operators import ingest as I
+from bundlelake.operators.sequence import numbered, previous_in_order
 from bundlelake.session import saved
 from bundlelake.sinks.writers import read_if_present
 
@@ -61,8 +61,9 @@ def resource_history(states: DataFrame, staged: DataFrame) -> DataFrame:
 
     The staged copy comes first. Of several states at one time the last entry
     of the last delivery counts, and a state equal to the one before it (as
-    JSON, whatever the order of keys) is left out. Only digests are ordered;
-    the texts are joined to the states that remain.
+    JSON, whatever the order of keys) is left out. Only digests are ordered,
+    day by day, so a resource with very many states is split across tasks; the
+    texts are joined to the states that remain.
     """
     first = staged.select(*I.KEY, F.lit(0).cast("long").alias("delivery_id"), F.lit(-1).alias("pos"),
                           F.lit(None).cast("timestamp").alias("valid_from"), "resource")
@@ -71,11 +72,16 @@ def resource_history(states: DataFrame, staged: DataFrame) -> DataFrame:
     digest = F.sha2(F.coalesce(json_text(parse("resource")), F.col("resource")), 256)
     at_time = (texts.select(*STATE, "valid_from", digest.alias("digest")).groupBy(*I.KEY, "valid_from")
                .agg(F.max(F.struct("delivery_id", "pos", "digest")).alias("s")))
-    order = Window.partitionBy(*I.KEY).orderBy(F.col("valid_from").asc_nulls_first())
-    kept = (at_time.withColumn("before", F.lag("s.digest").over(order))
-            .where(~F.col("before").eqNullSafe(F.col("s.digest")))
-            .select(*I.KEY, "s.delivery_id", "s.pos", F.row_number().over(order).alias("version"),
-                    "valid_from", F.lead("valid_from").over(order).alias("valid_to")))
+    # The staged copy has no time and sorts before all others.
+    ordered = at_time.select(*I.KEY, "valid_from", "s.*", F.struct(*I.KEY).alias("key"),
+                             F.coalesce("valid_from", F.lit("0001-01-01").cast("timestamp")).alias("at"),
+                             F.concat_ws(":", "s.delivery_id", "s.pos").alias("state"))
+    changed = (previous_in_order(ordered, "key", "at", "state", "digest")
+               .where(~F.col("prev_value").eqNullSafe(F.col("digest"))))
+    kept = saved(numbered(changed, "key", "at", "resource_type", "state", "version")
+                 .select(*STATE, F.col("version").cast("int").alias("version"), "valid_from"), "kept-states")
+    following = kept.select(*I.KEY, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    kept = kept.join(following, [*I.KEY, "version"], "left")
     return (kept.join(texts.select(*STATE, "resource"), STATE)
             .select(*I.KEY, "version", "valid_from", "valid_to",
                     F.when(F.col("pos") >= 0, F.col("delivery_id")).alias("delivery_id"), "resource"))
