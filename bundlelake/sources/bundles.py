@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from bundlelake.functions.fhir import parse, varr, vstr, vvar
 
 
-def read_landing(spark: SparkSession, path: str, glob: str = "*.json") -> DataFrame:
-    """A folder (recursively) of landed JSON files as (file_path, body) rows."""
-    return (spark.read.option("wholetext", True)
-            .option("pathGlobFilter", glob)
+def read_landing(spark: SparkSession, path: str, glob: str = "*.json", up_to: int | None = None) -> DataFrame:
+    """A folder (recursively) of landed JSON files as (file_path, body) rows.
+
+    Files of more than ``up_to`` bytes are left to ``large_files.entries_in_pieces``.
+    """
+    return (spark.read.option("pathGlobFilter", glob)
             .option("recursiveFileLookup", True)
-            .text(path)
+            .text(path, wholetext=True)
+            .where(F.lit(True) if up_to is None else F.col("_metadata.file_size") <= up_to)
             .select(F.col("_metadata.file_path").alias("file_path"),
                     F.col("value").alias("body")))
 
