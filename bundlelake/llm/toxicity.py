@@ -29,8 +29,6 @@ INSULTS = """arsehole asshole bastard bitch clown coward creep cretin disgusting
 PATTERNS = [r"\b(?:shut up|go away|go to hell|drop dead)\b", r"\byou(?:'re| are) (?:an?|so|such|nothing)\b",
             r"\b\w+\*{2,}\w*", r"[!?]{3,}"]
 LEARNED_VOTERS = 200
-# How often labels call texts toxic that aren't, and ones that are.
-LABEL_RATES = np.array([0.01, 0.9])
 BEGINNING = 5  # letters
 LEVELS = (1, 2, 4, 8)
 _FEATURE_BITS = 20
@@ -87,10 +85,12 @@ def label_model(votes: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.nd
     Expectation-maximisation over the rates at which voters fire on each class.
     A voter's evidence is divided by how much it correlates with others within
     the classes, so voters that repeat each other don't count twice. The labels
-    are a voter of known quality (``LABEL_RATES``), which ties the classes to their meaning.
+    are one more voter, whose rates are estimated too. They give the first guess,
+    which ties the classes to their meaning. As they don't come from single words,
+    their evidence isn't divided.
     """
     posterior = np.where(labels == 1, 0.9, 0.05)
-    given = np.where(labels == 1, *(np.log(b / a) for a, b in (LABEL_RATES, 1 - LABEL_RATES)))
+    votes = np.column_stack([votes, labels == 1]).astype(float)
     share = np.ones(votes.shape[1])
     for step in range(steps):
         weight = np.stack([1 - posterior, posterior])
@@ -101,8 +101,9 @@ def label_model(votes: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.nd
             scale = np.sqrt(np.maximum(np.diag(spread), 1e-9))
             alike = np.clip(spread / scale / scale[:, None], 0, 1)
             share = 1 / np.maximum(np.where(alike > 0.1, alike, 0).sum(axis=1), 1)
+            share[-1] = 1
         fires, silent = np.log(rates[1] / rates[0]), np.log((1 - rates[1]) / (1 - rates[0]))
-        odds = np.log(size[1, 0] + 1) - np.log(size[0, 0] + 1) + given
+        odds = np.log(size[1, 0] + 1) - np.log(size[0, 0] + 1)
         odds = odds + votes @ (share * fires) + (1 - votes) @ (share * silent)
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
