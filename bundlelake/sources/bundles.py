@@ -1,7 +1,8 @@
 """Landed bundle files: reading, parsing and exploding entries.
 
 A landed file is one JSON document, normally a Bundle with an ``entry`` list
-whose elements carry a ``resource``.  Files are the unit of parallelism: a
+whose elements carry a ``resource``.  Files are the unit of parallelism (very
+large ones are split by ``bundlelake.sources.large_files``): a
 file is parsed once, in the task that reads it, and its entries are exploded
 with their 0-based position so "first copy wins" can be decided by
 ``(file_path, pos)`` everywhere downstream.
