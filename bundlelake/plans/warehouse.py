@@ -8,9 +8,10 @@ per written table, read back from what was written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from bundlelake.functions.fhir import parse
 from bundlelake.functions.nested import field_values, human_readable, normalize
@@ -22,6 +23,7 @@ from bundlelake.operators import directory as D
 from bundlelake.operators import eobs as E
 from bundlelake.operators import ingest as I
 from bundlelake.operators import patients as PT
+from bundlelake.operators import quality as Q
 from bundlelake.operators.encounters import (ENCOUNTER_REQUIRED, curated_encounter_all,
                                              encounter_facts, flat_encounters)
 from bundlelake.operators.release import deidentified
@@ -252,37 +254,26 @@ def _sql_type(dt) -> str:
     return dt.simpleString().upper()
 
 
+def _table_text(name: str, rows: DataFrame, required: list[str], partition: str | None,
+                cluster: list[str] | None) -> DataFrame:
+    """One row with the CREATE TABLE text of ``rows`` and how many of them fill each column."""
+    loaded, _ = Q.enforce_required(rows, required)
+    lines = [F.concat(F.lit(f"  {f.name} {_sql_type(f.dataType)}{' NOT NULL' if f.name in required else ''}"
+                            " COMMENT 'filled in "), F.count(f.name), F.lit(" of "), F.count(F.lit(1)), F.lit(" rows'"))
+             for f in rows.schema.fields]
+    tail = "\n)" + (f"\nPARTITIONED BY ({partition})" if partition else "")
+    tail += f"\nCLUSTER BY ({','.join(cluster)})" if cluster else ""
+    return loaded.agg(F.concat(F.lit(f"CREATE TABLE {name} (\n"), F.concat_ws(",\n", *lines), F.lit(tail)).alias("ddl")).select(
+        F.lit(name).alias("table_name"), "ddl", F.lit(len(lines)).cast("bigint").alias("n_columns"))
+
+
 def schema_ddl_text(spark: SparkSession, folder: str) -> DataFrame:
     """CREATE TABLE text for each curated table, from its columns in order.
 
-    The column list is a DataFrame (table, ordinal, column, type, required);
-    the text is a grouped, ordered string aggregation over it.
+    Each column's comment says how many of the rows to load have a value, so
+    that columns which no export fills show before the table is made.
     """
-    rows = []
-    for name, df, required, partition, cluster in _curated_specs(Tables(spark, folder)):
-        schema: StructType = df.schema
-        for i, f in enumerate(schema.fields):
-            rows.append((name, i, f.name, _sql_type(f.dataType), f.name in required,
-                         partition, ",".join(cluster or [])))
-    cols = spark.createDataFrame(
-        rows, "table_name string, ordinal int, column_name string, data_type string, "
-              "required boolean, partition_by string, cluster_by string")
-    line = F.concat(F.lit("  "), F.col("column_name"), F.lit(" "), F.col("data_type"),
-                    F.when(F.col("required"), F.lit(" NOT NULL")).otherwise(F.lit("")))
-    body = F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("ordinal", line.alias("text")))),
-        lambda x: x["text"]), ",\n")
-    tail = F.concat(
-        F.when(F.first("partition_by").isNotNull(),
-               F.concat(F.lit("\nPARTITIONED BY ("), F.first("partition_by"), F.lit(")")))
-        .otherwise(F.lit("")),
-        F.when(F.first("cluster_by") != "",
-               F.concat(F.lit("\nCLUSTER BY ("), F.first("cluster_by"), F.lit(")")))
-        .otherwise(F.lit("")))
-    return (cols.groupBy("table_name")
-            .agg(F.concat(F.lit("CREATE TABLE "), F.col("table_name"), F.lit(" (\n"), body,
-                          F.lit("\n)"), tail).alias("ddl"),
-                 F.count(F.lit(1)).alias("n_columns")))
+    return reduce(DataFrame.unionByName, [_table_text(*spec) for spec in _curated_specs(Tables(spark, folder))])
 
 
 def json_normalize(spark: SparkSession, folder: str,

@@ -74,3 +74,21 @@ def test_rows_are_parsed_once_and_set_aside_with_what_they_miss(spark, tmp_path)
     assert {r.key for r in loaded.collect()} == {r.key for r in spark.read.parquet(str(tmp_path / "t")).collect()} == {"a", "d"}
     assert {(r.key, r.detail, r.table_name) for r in spark.read.parquet(str(tmp_path / "bad")).collect()} == {
         ("", "key", "made_up"), ("c", "value", "made_up")}
+
+
+def test_table_text_counts_filled_columns(spark):
+    rows = spark.createDataFrame([("a", 1, "2024-01-01"), ("b", None, "2024-01-01"), (None, 3, None), ("", 4, None)],
+                                 "id string, n int, day string")
+    (row,) = warehouse._table_text("visits", rows, ["id"], "day", ["id", "n"]).collect()
+    assert (row.table_name, row.n_columns) == ("visits", 3)
+    assert row.ddl == ("CREATE TABLE visits (\n"
+                       "  id STRING NOT NULL COMMENT 'filled in 2 of 2 rows',\n"
+                       "  n INT COMMENT 'filled in 1 of 2 rows',\n"
+                       "  day STRING COMMENT 'filled in 2 of 2 rows'\n)\n"
+                       "PARTITIONED BY (day)\nCLUSTER BY (id,n)")
+
+
+def test_table_text_of_every_curated_table(spark, sf0001):
+    rows = {r.table_name: r.ddl for r in warehouse.schema_ddl_text(spark, sf0001).collect()}
+    assert "  patient_id STRING NOT NULL COMMENT 'filled in " in rows["patients"]
+    assert len(rows) == len({r.table_name for r in warehouse.curated_load_report(spark, sf0001).collect()})
