@@ -61,27 +61,31 @@ def resource_history(states: DataFrame, staged: DataFrame) -> DataFrame:
 
     The staged copy comes first. Of several states at one time the last entry
     of the last delivery counts, and a state equal to the one before it (as
-    JSON, whatever the order of keys) is left out. Only digests are ordered,
-    day by day, so a resource with very many states is split across tasks; the
-    texts are joined to the states that remain.
+    JSON, whatever the order of keys) is left out. Each text is parsed once, for
+    its digest. Only digests are ordered, day by day, so a resource with very many
+    states is split across tasks; the texts are joined to the states that remain.
     """
     first = staged.select(*I.KEY, F.lit(0).cast("long").alias("delivery_id"), F.lit(-1).alias("pos"),
                           F.lit(None).cast("timestamp").alias("valid_from"), "resource")
-    # A delivery that arrives twice brings the same states again.
-    texts = states.unionByName(first).dropDuplicates(STATE)
+    texts = states.unionByName(first).withColumn("text_hash", F.xxhash64("resource"))
     digest = F.sha2(F.coalesce(json_text(parse("resource")), F.col("resource")), 256)
-    at_time = (texts.select(*STATE, "valid_from", digest.alias("digest")).groupBy(*I.KEY, "valid_from")
-               .agg(F.max(F.struct("delivery_id", "pos", "digest")).alias("s")))
+    # A delivery that arrives twice brings the same states again.
+    digests = (texts.select(*STATE, F.struct("valid_from", digest.alias("digest"), "text_hash").alias("s"))
+               .groupBy(*STATE).agg(F.min("s").alias("s")).select(*STATE, "s.*"))
+    at_time = saved(digests.groupBy(*I.KEY, "valid_from")
+                    .agg(F.max(F.struct("delivery_id", "pos", "digest", "text_hash")).alias("s")), "state-digests")
     # The staged copy has no time and sorts before all others.
     ordered = at_time.select(*I.KEY, "valid_from", "s.*", F.struct(*I.KEY).alias("key"),
                              F.coalesce("valid_from", F.lit("0001-01-01").cast("timestamp")).alias("at"),
                              F.concat_ws(":", "s.delivery_id", "s.pos").alias("state"))
-    changed = (previous_in_order(ordered, "key", "at", "state", "digest")
-               .where(~F.col("prev_value").eqNullSafe(F.col("digest"))))
+    changed = saved(previous_in_order(ordered, "key", "at", "state", "digest")
+                    .where(~F.col("prev_value").eqNullSafe(F.col("digest"))).drop("digest", "prev_value"),
+                    "changed-states")
     kept = saved(numbered(changed, "key", "at", "resource_type", "state", "version")
-                 .select(*STATE, F.col("version").cast("int").alias("version"), "valid_from"), "kept-states")
+                 .select(*STATE, "text_hash", F.col("version").cast("int").alias("version"), "valid_from"), "kept-states")
     following = kept.select(*I.KEY, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
     kept = kept.join(following, [*I.KEY, "version"], "left")
-    return (kept.join(texts.select(*STATE, "resource"), STATE)
+    return (kept.join(texts.select(*STATE, "text_hash", "resource"), [*STATE, "text_hash"])
+            .dropDuplicates([*STATE, "text_hash"])
             .select(*I.KEY, "version", "valid_from", "valid_to",
                     F.when(F.col("pos") >= 0, F.col("delivery_id")).alias("delivery_id"), "resource"))
