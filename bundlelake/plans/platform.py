@@ -13,6 +13,7 @@ from bundlelake.operators.encounters import encounter_facts
 from bundlelake.plans.ingest import run_ingest
 from bundlelake.plans.models import score_stays
 from bundlelake.plans.warehouse import write_star, write_warehouse
+from bundlelake.session import saved
 from bundlelake.sinks.writers import STAGED_SCHEMA, stored
 from bundlelake.sources.tables import Tables
 
@@ -59,7 +60,8 @@ def outcomes_platform(spark: SparkSession, folder: str, out: str | None = None)
                      F.col("file_path").alias("source_file")), allowMissingColumns=True)
     t = Tables(spark, folder, staged).split_by_type()
     write_warehouse(t)
-    write_star(t)
-    report = hospital_outcomes(encounter_facts(t.staged_of("Encounter")), t.value_set("inpatient_classes"),
-                               load_organizations(t.directory_files()), score_stays(t))
+    encounters = saved(encounter_facts(t.staged_of("Encounter")), "encounter-facts")
+    write_star(t, encounters=encounters)
+    report = hospital_outcomes(encounters, t.value_set("inpatient_classes"),
+                               load_organizations(t.directory_files()), score_stays(t, encounters=encounters))
     return stored(report, "hospital_outcomes")

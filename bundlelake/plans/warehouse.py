@@ -194,11 +194,11 @@ def _key(column: str, name: str):
     return F.substring(F.sha2(F.col(column).cast("string"), 256), 1, 32).alias(name)
 
 
-def star_tables(t: Tables) -> dict[str, DataFrame]:
-    """Fact and dimension DataFrames of the encounter star."""
+def star_tables(t: Tables, encounters: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Fact and dimension DataFrames of the encounter star; ``encounters`` are its encounter facts, if at hand."""
     files = t.directory_files()
     claims = t.staged_of("Claim")
-    encounters = encounter_facts(t.staged_of("Encounter"))
+    encounters = encounter_facts(t.staged_of("Encounter")) if encounters is None else encounters
     fact = A.fact_encounter(encounters, t.staged_of("Condition"), A.claim_facts(claims),
                             A.claim_encounter_links(claims))
     patients = PT.curated_patients_all(t.staged_of("Patient"))
@@ -233,14 +233,14 @@ def star_tables(t: Tables) -> dict[str, DataFrame]:
     }
 
 
-def write_star(t: Tables, out: str | None = None) -> list[tuple]:
+def write_star(t: Tables, out: str | None = None, encounters: DataFrame | None = None) -> list[tuple]:
     """Write the encounter fact and its four dimensions; (table, kind, path, n_rows) of each."""
     out = out or run_dir(t.spark, "star")
 
     def task(name, df):
         return lambda: (name, "star", f"{out}/{name}", write_table(df, f"{out}/{name}"))
 
-    return run_concurrently([task(n, df) for n, df in star_tables(t).items()])
+    return run_concurrently([task(n, df) for n, df in star_tables(t, encounters).items()])
 
 
 def star_schema_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 from pyspark.sql import functions as F
 
+from bundlelake.session import run_dir
 from bundlelake.sources.tables import Tables, register_staged_views
 
 
@@ -28,3 +30,17 @@ def test_raw_table_sql_runs_on_a_view(spark, data_root):
     want = (t.staged().where(F.col("resource_type") == "Encounter")
             .select(F.countDistinct("resource_id")).first()[0])
     assert got == want
+
+
+def test_one_large_type_can_be_read_by_many_tasks(spark):
+    # Made-up texts that don't compress: 20 MB of one type.
+    text = F.concat(*[F.sha2(F.concat(F.lit(f"{i}-"), "id"), 512) for i in range(16)])
+    path = run_dir(spark, "staged-test")
+    spark.range(10_000).select(F.lit("Claim").alias("resource_type"), text.alias("resource")).write.parquet(path)
+    t = Tables(spark, path, spark.read.parquet(path)).split_by_type()
+    assert t.split_by_type() is t
+    files = [f.removeprefix("file://") for f in t.staged().inputFiles()]
+    groups = duckdb.execute("SELECT DISTINCT file_name, row_group_id, row_group_num_rows FROM parquet_metadata(?)",
+                            [files]).fetchall()
+    assert sum(rows for *_, rows in groups) == 10_000
+    assert max(rows for *_, rows in groups) < 5_000
