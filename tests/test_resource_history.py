@@ -79,7 +79,7 @@ def test_arrival_order_restarts_and_replays_change_nothing(spark, data_root):
         ingest.resource_history(spark, folder))
 
 
-def test_each_text_is_read_once_to_compare_and_once_to_return_it(spark):
+def test_each_text_is_parsed_once(spark, monkeypatch):
     # Made-up resources: "a" is delivered again with other content, the rest only staged.
     reads = spark.sparkContext.accumulator(0)
 
@@ -88,13 +88,13 @@ def test_each_text_is_read_once_to_compare_and_once_to_return_it(spark):
         reads.add(1)
         return text
 
-    staged = (spark.createDataFrame([("Device", key, '{"n": 1}') for key in "abcdefgh"],
-                                    "resource_type string, resource_id string, resource string")
-              .withColumn("resource", counted("resource")))
+    monkeypatch.setattr("bundlelake.streaming.resource_history.parse", lambda text: F.try_parse_json(counted(text)))
+    staged = spark.createDataFrame([("Device", key, '{"n": 1}') for key in "abcdefgh"],
+                                   "resource_type string, resource_id string, resource string")
     states = (spark.createDataFrame([("Device", "a", 7, 0, "2024-01-01", '{"n": 2}')],
                                     "resource_type string, resource_id string, delivery_id long, pos int, "
                                     "valid_from string, resource string")
               .withColumn("valid_from", F.col("valid_from").cast("timestamp")))
     got = {(r.resource_id, r.version, r.resource) for r in resource_history(states, staged).collect()}
     assert got == {(key, 1, '{"n": 1}') for key in "abcdefgh"} | {("a", 2, '{"n": 2}')}
-    assert reads.value <= 2 * 8
+    assert reads.value == 9
